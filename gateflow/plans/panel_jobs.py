@@ -10,6 +10,7 @@ from gateflow.config import DEFAULT, FlowConfig
 from gateflow.functions.calendar import excluded_date_filter, iso_weekday, slot_key
 from gateflow.operators import buckets, panel as panel_ops
 from gateflow.operators.baseline import slot_mean_forecast
+from gateflow.operators.lanes import with_position
 from gateflow.operators.panel import PANEL_COLUMNS
 from gateflow.plans.common import Inputs
 from gateflow.sources.io import run_dir
@@ -132,22 +133,9 @@ def export_panel_csv(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAU
       .csv(out))
     back = (spark.read.schema(PANEL_SCHEMA).option("header", True).option("timestampNTZFormat", fmt)
             .option("enforceSchema", False).csv(out))
-    return with_position(back, "stationID", "startTime")
+    return with_position(back, "stationID", ["startTime"])
 
 
-def with_position(df: DataFrame, group: str, order: str) -> DataFrame:
-    """0-based rank in (group, order) order without a single-partition window.
-
-    Rank = rows of earlier groups (a cumulative sum over the small per-group count table)
-    + rank inside the group (a window partitioned by the group).
-    """
-    from pyspark.sql import Window
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(group, (F.sum("_n").over(Window.orderBy(group)) - F.col("_n")).alias("_off"))
-    inner = F.row_number().over(Window.partitionBy(group).orderBy(order)) - 1
-    return (df.withColumn("_inner", inner).join(offsets, group)
-              .withColumn("position", (F.col("_off") + F.col("_inner")).cast("long"))
-              .drop("_off", "_inner"))
 
 
 def forecast_template_rows(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
@@ -162,3 +150,22 @@ def slot_mean_baseline_forecast(spark: SparkSession, data_dir: str, cfg: FlowCon
     out = slot_mean_forecast(inp.panel(), inp.template, cfg, day)
     return out.select("stationID", "startTime", "endTime",
                       F.col("in_mean").alias("inNums"), F.col("out_mean").alias("outNums"))
+
+
+def tap_quality_report(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Profile of each delivered record file."""
+    from gateflow.operators.quality import file_report
+    return file_report(Inputs(spark, data_dir, cfg).taps, cfg)
+
+
+def approx_station_day_riders(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Approximate distinct riders (card ids) per station and date."""
+    from gateflow.operators.quality import approx_riders
+    return approx_riders(Inputs(spark, data_dir, cfg).valid)
+
+
+def calendar_summary(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """History dates before the forecast day, plus the forecast day, with lane membership."""
+    from gateflow.operators.lanes import calendar
+    inp = Inputs(spark, data_dir, cfg)
+    return calendar(inp.valid, inp.forecast_day, cfg)

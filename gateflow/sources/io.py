@@ -89,3 +89,14 @@ def fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
     items.sort()
     blob = json.dumps({"files": items, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
+
+
+def broadcast_if_small(df, max_rows: int):
+    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows, else a plain join.
+
+    Explicit hints skip Spark's own size estimate, so they are given only behind this check;
+    above the bound the planner (and AQE at run time) chooses the strategy.
+    """
+    from pyspark.sql import functions as F
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

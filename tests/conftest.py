@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -58,6 +59,10 @@ def normalise(df: pd.DataFrame, keys=None) -> pd.DataFrame:
             df[c] = df[c].round(6)
         elif pd.api.types.is_datetime64_any_dtype(df[c]):
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
+        elif df[c].dtype == object:
+            first = df[c].dropna()
+            if len(first) and isinstance(first.iloc[0], (datetime.date, datetime.datetime)):
+                df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
     cols = keys or list(df.columns)
     return df.sort_values(cols, na_position="first").reset_index(drop=True)
 
