@@ -21,7 +21,7 @@ def file_report(taps: DataFrame, cfg: FlowConfig) -> DataFrame:
     g = taps.groupBy(*TAP_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     c = F.col("c")
     s, st = F.col("status"), F.col("stationID")
-    file_date = F.try_to_date(F.regexp_extract("record_file", FILE_DATE_PATTERN, 1), F.lit("yyyy-MM-dd"))
+    file_date = F.try_to_date(F.regexp_extract("record_file", FILE_DATE_PATTERN, 1), "yyyy-MM-dd")
 
     def count_if(cond):
         return F.sum(F.when(cond, c).otherwise(F.lit(0))).cast("long")

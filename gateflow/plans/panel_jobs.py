@@ -36,7 +36,8 @@ def ingest_taps(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -
     out = run_dir(spark, "ingest")
     write_by_date(kept, f"{out}/taps")
     quarantine.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
-    schema = TAP_SCHEMA.add("direction", T.StringType()).add("date", T.DateType())
+    schema = T.StructType(TAP_SCHEMA.fields + [T.StructField("direction", T.StringType()),
+                                              T.StructField("date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{out}/taps").select(*TAP_COLUMNS, "date", "direction")
 
 

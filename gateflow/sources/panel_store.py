@@ -36,7 +36,8 @@ def write_panel(panel: DataFrame, path: str) -> None:
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """The stored panel with its ``date`` partition column (filters on it prune folders)."""
-    return spark.read.schema(PANEL_SCHEMA.add("date", T.DateType())).parquet(path)
+    schema = T.StructType(PANEL_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str, manifest: str | None = None) -> bool:
