@@ -106,8 +106,24 @@ def build_panel(valid: DataFrame, cfg: FlowConfig, width: int | None = None) ->
     """Gap-free panel of the 24 standard columns from validated taps (see ``valid_taps``)."""
     width = width or cfg.bucket_minutes
     agg = panel_aggregates(valid, cfg, width)
-    dates = agg.select(F.to_date("startTime").alias("date")).distinct()
-    return panel_from_aggregates(agg, dates, cfg, width)
+    return panel_from_aggregates(agg, observed_dates(agg), cfg, width)
+
+
+def build_panel_once(valid: DataFrame, cfg: FlowConfig, width: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(panel, persisted aggregate) for jobs that write the panel right away.
+
+    The grid's dates and the cells both come from the aggregate; persisting it (it is
+    panel-sized) makes the taps scan once instead of once per branch. The caller unpersists
+    the aggregate after writing.
+    """
+    width = width or cfg.bucket_minutes
+    agg = panel_aggregates(valid, cfg, width).persist()
+    return panel_from_aggregates(agg, observed_dates(agg), cfg, width), agg
+
+
+def observed_dates(agg: DataFrame) -> DataFrame:
+    """Dates holding a valid tap, taken from the aggregated cells."""
+    return agg.select(F.to_date("startTime").alias("date")).distinct()
 
 
 def with_date(panel: DataFrame) -> DataFrame:

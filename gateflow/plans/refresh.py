@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gateflow.config import FlowConfig
-from gateflow.operators.panel import build_panel
+from gateflow.operators.panel import build_panel_once
 from gateflow.sources.io import path_exists
 from gateflow.sources.panel_store import read_panel
 from gateflow.sources.taps import valid_taps
@@ -40,11 +40,12 @@ def refresh_panel(spark: SparkSession, taps: DataFrame, panel_dir: str, ledger_d
     touched = [r["date"] for r in valid_taps(taps.join(F.broadcast(new), "record_file", "left_semi"), cfg)
                .select("date").distinct().collect()]
     if touched:
-        rebuilt = build_panel(valid_taps(delivered, cfg).filter(F.col("date").isin(touched)), cfg)
+        rebuilt, agg = build_panel_once(valid_taps(delivered, cfg).filter(F.col("date").isin(touched)), cfg)
         (rebuilt.withColumn("date", F.to_date("startTime")).repartition("date")
                 .sortWithinPartitions("stationID", "startTime")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("date").parquet(panel_dir))
+        agg.unpersist()
     tag = hashlib.sha256("\n".join(sorted(set(new_files))).encode()).hexdigest()[:16]
     new.write.mode("overwrite").parquet(f"{ledger_dir}/merge={tag}")
 

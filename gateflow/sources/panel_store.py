@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gateflow.config import FlowConfig
-from gateflow.operators.panel import PANEL_COLUMNS, build_panel
+from gateflow.operators.panel import PANEL_COLUMNS, build_panel_once
 from gateflow.sources.io import fingerprint, path_exists, read_text, work_dir, write_text
 from gateflow.sources.taps import read_taps, valid_taps
 
@@ -61,7 +61,8 @@ def materialize_panel(spark: SparkSession, taps_path: str, cfg: FlowConfig, path
     path = path or f"{work_dir(spark)}/panels/{fp}"
     if reuse and is_complete(spark, path, fp):
         return read_panel(spark, path)
-    panel = build_panel(valid_taps(read_taps(spark, taps_path), cfg), cfg, width)
+    panel, agg = build_panel_once(valid_taps(read_taps(spark, taps_path), cfg), cfg, width)
     write_panel(panel, path)
+    agg.unpersist()
     write_text(spark, path + "/_MANIFEST", fp)
     return read_panel(spark, path)
