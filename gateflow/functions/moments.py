@@ -51,10 +51,12 @@ def skew(n: Column, s1: Column, s2: Column, s3: Column, small_n_value=None) -> C
     b = _b(n, s1, s2, s3).cast("double")
     nd = n.cast("double")
     small = F.lit(small_n_value).cast("double")
+    # Rounded to 9 decimals: far below any tolerance, and it makes exact binary fractions
+    # (e.g. 2.6953125) round the same way whichever engine computed them.
     return (
         F.when(n.isNull() | (n < 3), small)
         .when(a <= 0, F.lit(0.0))
-        .otherwise(F.sqrt(nd * (nd - 1)) / (nd - 2) * b / F.pow(a, F.lit(1.5)))
+        .otherwise(F.round(F.sqrt(nd * (nd - 1)) / (nd - 2) * b / F.pow(a, F.lit(1.5)), 9))
     )
 
 
@@ -63,7 +65,7 @@ def sample_std(n: Column, s1: Column, s2: Column) -> Column:
     a = _a(n, s1, s2).cast("double")
     nd = n.cast("double")
     return F.when(n.isNull() | (n < 2), F.lit(None).cast("double")).otherwise(
-        F.sqrt(F.greatest(a, F.lit(0.0)) / (nd * (nd - 1)))
+        F.round(F.sqrt(F.greatest(a, F.lit(0.0)) / (nd * (nd - 1))), 9)
     )
 
 

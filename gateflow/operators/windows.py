@@ -11,8 +11,8 @@ single-partition sort.
   centred frame leans back (3 before to 2 after for 6);
 * EWM: the normalised form sum r^(i-j) x_j / sum r^(i-j), r = 1 - 2/(span+1), over j <= i.
   For short series it is a ratio of running sums of x_j r^-j and r^-j; for long series
-  (where r^-j would overflow) the numerator folds the last W values, W chosen so the
-  dropped weight r^W is below 1e-18, and the denominator is the closed form.
+  (where r^-j would overflow) the weights are rebased in chunks, with the previous chunk
+  carried and older history (weight below 1e-17) dropped.
 """
 
 from __future__ import annotations
@@ -46,21 +46,31 @@ def centred_mean(x: Column, w, t: int) -> Column:
     return full_frame_mean(x, w, -(t // 2), (t - 1) // 2, t)
 
 
-def ewm_window_rows(span: int) -> int:
+def ewm_chunk_rows(span: int) -> int:
+    """Chunk length C with r^C below 1e-17, so only the previous chunk's carry matters."""
     r = 1.0 - 2.0 / (span + 1.0)
-    return int(math.ceil(18 * math.log(10) / -math.log(r))) + 1
+    return int(math.ceil(17 * math.log(10) / -math.log(r)))
 
 
-def ewm_mean(x: Column, w, idx: Column, span: int, series_len: int) -> Column:
+def ewm_mean(x: Column, w, idx: Column, span: int, series_len: int, part: list[str] | None = None) -> Column:
     r = 1.0 - 2.0 / (span + 1.0)
     xd = x.cast("double")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    if series_len * -math.log(r) < 600:
+    if series_len * -math.log(r) < 600 or part is None:
         weight = F.pow(F.lit(1.0 / r), idx.cast("double"))
         return F.sum(xd * weight).over(run) / F.sum(weight).over(run)
-    n = ewm_window_rows(span)
-    recent = F.collect_list(xd).over(w.rowsBetween(-(n - 1), 0))
-    num = F.aggregate(recent, F.lit(0.0), lambda acc, v: acc * F.lit(r) + v)
+    # Long series: rebase the weights in chunks of C rows. Inside a chunk the running sum of
+    # x_j r^-p_j (p = position in the chunk) stays below 1e17; the previous chunk's total,
+    # taken with a range frame on the chunk number, carries the history, and anything older
+    # weighs less than r^C < 1e-17. The denominator is the closed form of sum r^k.
+    c_rows = ewm_chunk_rows(span)
+    chunk = F.floor(idx / c_rows)
+    pos = (idx % c_rows).cast("double")
+    term = xd * F.pow(F.lit(1.0 / r), pos)
+    inside = Window.partitionBy(*part, chunk).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
+    prev = Window.partitionBy(*part).orderBy(chunk).rangeBetween(-1, -1)
+    num = (F.pow(F.lit(r), pos) * F.sum(term).over(inside)
+           + F.pow(F.lit(r), pos + c_rows) * F.coalesce(F.sum(term).over(prev), F.lit(0.0)))
     den = (F.lit(1.0) - F.pow(F.lit(r), idx.cast("double") + 1)) / F.lit(1.0 - r)
     return num / den
 
@@ -85,6 +95,7 @@ def source_day_features(panel: DataFrame, cfg: FlowConfig, compat: bool = False,
                 cols.append(centred_mean(x, w, t).alias(f"roll_{t}_for_{d}_mean_center"))
         if "ewm" in groups:
             for s in cfg.ewm_spans:
-                cols.append(ewm_mean(x, w, F.col("_idx"), s, series_len).alias(f"ewm_{s}_for_{d}_mean"))
+                cols.append(ewm_mean(x, w, F.col("_idx"), s, series_len, ["date"] if compat else None)
+                            .alias(f"ewm_{s}_for_{d}_mean"))
     out = df.select("*", *cols)
     return out.drop("_idx") if "ewm" in groups else out

@@ -120,3 +120,41 @@ def forecast_day_feature_rows(spark: SparkSession, data_dir: str, cfg: FlowConfi
     w = run.test_rows("weekly")
     d = run.test_rows("daily")
     return w.unionByName(d, allowMissingColumns=True).drop("lane", "ordinal")
+
+
+def ensemble_backtest(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG, days: int = 2) -> DataFrame:
+    """Replay the learned ensemble for each of the last ``days`` history dates and score it.
+
+    Each replay forecasts one past date D from dates before D only (its own lanes, models and
+    features under the run folder) for every kept station and slot of D. Per date and
+    direction: rows, the ensemble's mean absolute error, the same-weekday slot-mean baseline's
+    error on the same rows, and actual and forecast totals.
+    """
+    from gateflow.functions.calendar import excluded_date_filter
+    from gateflow.operators.baseline import slot_mean_forecast
+    base = forecast_run(spark, data_dir, cfg)
+    panel = base.panel
+    cand = (panel.select("date").distinct().filter(~excluded_date_filter("date", cfg))
+            .filter(F.col("date") < F.lit(base.day)))
+    # A handful of dates reach the driver: the backtest days.
+    chosen = [r["date"] for r in cand.orderBy(F.col("date").desc()).limit(days).collect()]
+    parts = []
+    for d in sorted(chosen):
+        actual = panel.filter(F.col("date") == F.lit(d)).select("stationID", "startTime", "endTime", "inNums", "outNums")
+        keys = actual.select("stationID", "startTime", "endTime")
+        run = ForecastRun(spark, panel, base.edges, base.vectors, keys, d, cfg, f"{base.path}/backtest/{d.isoformat()}")
+        ens = run.ensemble().select("stationID", "startTime", F.col("inNums").alias("f_in"), F.col("outNums").alias("f_out"))
+        bl = slot_mean_forecast(panel, keys, cfg, d).select("stationID", "startTime", "in_mean", "out_mean")
+        scored = actual.join(ens, ["stationID", "startTime"], "left").join(bl, ["stationID", "startTime"], "left")
+        for dname, lab, f, b in (("in", "inNums", "f_in", "in_mean"), ("out", "outNums", "f_out", "out_mean")):
+            parts.append(scored.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.avg(F.abs(F.col(lab) - F.coalesce(F.col(f), F.lit(0.0)))).alias("mae"),
+                F.avg(F.abs(F.col(lab) - F.coalesce(F.col(b), F.lit(0.0)))).alias("baseline_mae"),
+                F.sum(lab).cast("long").alias("actual_total"),
+                F.sum(F.coalesce(F.col(f), F.lit(0.0))).alias("forecast_total"))
+                .select(F.lit(d).alias("date"), F.lit(dname).alias("direction"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

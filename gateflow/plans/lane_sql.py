@@ -63,7 +63,7 @@ WHERE NOT (view = 'weekly' AND weekend AND split = 'train' AND
 
 _HIST = """
        min({x})::DOUBLE AS {p}_min, max({x})::DOUBLE AS {p}_max, avg({x})::DOUBLE AS {p}_mean,
-       CASE WHEN count({x}) < 3 THEN NULL ELSE coalesce(skewness({x}), 0.0) END AS {p}_skew"""
+       CASE WHEN count({x}) < 3 THEN NULL ELSE round(coalesce(skewness({x}), 0.0), 9) END AS {p}_skew"""
 
 # Own-slot history: every target re-aggregates all earlier lane dates.
 SLOT_HISTORY_STATS_SQL = f"""
@@ -86,8 +86,8 @@ WHERE value = 1 AND src IS NOT NULL
 
 _CON = """
        min({x})::DOUBLE AS {p}_min, max({x})::DOUBLE AS {p}_max, avg({x})::DOUBLE AS {p}_mean,
-       stddev_samp({x})::DOUBLE AS {p}_std,
-       CASE WHEN count({x}) < 3 THEN NULL ELSE coalesce(skewness({x}), 0.0) END AS {p}_skew"""
+       round(stddev_samp({x}), 9)::DOUBLE AS {p}_std,
+       CASE WHEN count({x}) < 3 THEN NULL ELSE round(coalesce(skewness({x}), 0.0), 9) END AS {p}_skew"""
 
 # Neighbour history: pool every (neighbour, earlier lane date) count.
 NEIGHBOUR_HISTORY_STATS_SQL = f"""

@@ -48,7 +48,7 @@ def _panel(width: int) -> str:
        coalesce({d}.mmin, 0)::INT AS minute_min_for_{lab},
        coalesce({d}.mmax, 0)::INT AS minute_max_for_{lab},
        coalesce({d}.mmean, 0)::DOUBLE AS minute_mean_for_{lab},
-       CASE WHEN coalesce({d}.n, 0) < 3 THEN 0.0 ELSE coalesce({d}.mskew, 0.0) END AS minute_skew_for_{lab}""")
+       CASE WHEN coalesce({d}.n, 0) < 3 THEN 0.0 ELSE round(coalesce({d}.mskew, 0.0), 9) END AS minute_skew_for_{lab}""")
     return f"""
 WITH s AS ({_bucket_stats(width)}),
 dates AS (SELECT DISTINCT CAST(startTime AS DATE) AS date FROM s),
@@ -89,7 +89,7 @@ FROM ({_bucket_stats(10)}) s
 BUCKET_MINUTE_STATS_SQL = f"""
 SELECT stationID, direction, startTime, n AS taps, mmin AS minute_min, mmax AS minute_max,
        mmean AS minute_mean,
-       CASE WHEN n < 3 THEN NULL ELSE coalesce(mskew, 0.0) END AS minute_skew
+       CASE WHEN n < 3 THEN NULL ELSE round(coalesce(mskew, 0.0), 9) END AS minute_skew
 FROM ({_bucket_stats(10)}) s
 """
 

@@ -53,18 +53,20 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def normalise(df: pd.DataFrame, keys=None) -> pd.DataFrame:
+    """Canonical row order (floats rounded only for sorting) with comparable time types."""
     df = df.copy()
     for c in df.columns:
         if pd.api.types.is_float_dtype(df[c]):
-            df[c] = df[c].round(6)
+            df["__sort_" + c] = df[c].round(6)
         elif pd.api.types.is_datetime64_any_dtype(df[c]):
             df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
         elif df[c].dtype == object:
             first = df[c].dropna()
             if len(first) and isinstance(first.iloc[0], (datetime.date, datetime.datetime)):
                 df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
-    cols = keys or list(df.columns)
-    return df.sort_values(cols, na_position="first").reset_index(drop=True)
+    cols = keys or ["__sort_" + c if "__sort_" + c in df.columns else c for c in df.columns if not c.startswith("__sort_")]
+    out = df.sort_values(cols, na_position="first").reset_index(drop=True)
+    return out[[c for c in out.columns if not c.startswith("__sort_")]]
 
 
 def assert_same(spark_df, expected: pd.DataFrame, keys=None):
