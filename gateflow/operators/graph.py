@@ -37,35 +37,31 @@ def nodes(edges: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
     return n.distinct()
 
 
-def hop_distances(edges: DataFrame, max_rounds: int | None = None, checkpoint_every: int = 4) -> DataFrame:
+def hop_distances(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Fewest directed hops for every reachable ordered pair (each station reaches itself in 0).
 
-    Breadth-first search for all sources at once: the frontier of newly reached pairs is
-    joined to the edges, pairs already reached are removed with an anti join, and the loop
-    stops when the frontier is empty.
+    Min-plus path doubling: after round k the table holds the exact distance of every pair
+    at most 2^k hops apart, because any such shortest path splits at a midpoint into two
+    halves of at most 2^(k-1) hops. Each round is one join on the midpoint and one min
+    aggregation, so a graph of diameter D needs about log2(D) rounds; the loop stops when a
+    round finds no new pair. Every round is checkpointed, so lineage stays one round deep.
     """
     e = edges.select("src", "dst").distinct()
-    start = nodes(e).select(F.col("stationID").alias("src"), F.col("stationID").alias("dst"))
-    reached = start.withColumn("hops", F.lit(0))
-    frontier = start
-    k = 0
-    while True:
-        k += 1
-        step = (frontier.join(e.withColumnRenamed("src", "mid").withColumnRenamed("dst", "next"),
-                              frontier["dst"] == F.col("mid"))
-                        .select(frontier["src"], F.col("next").alias("dst")).distinct())
-        new = step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
-        if k % checkpoint_every == 0:
-            new = new.checkpoint()
-        else:
-            new = new.cache()
-        if new.isEmpty() or (max_rounds is not None and k >= max_rounds):
+    self_pairs = nodes(e).select(F.col("stationID").alias("src"), F.col("stationID").alias("dst"), F.lit(0).alias("hops"))
+    one = e.filter(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("hops"))
+    dist = self_pairs.unionByName(one).groupBy("src", "dst").agg(F.min("hops").alias("hops")).checkpoint()
+    size = dist.count()
+    for _ in range(max_rounds):
+        a = dist.select("src", F.col("dst").alias("mid"), F.col("hops").alias("h1"))
+        b = dist.select(F.col("src").alias("mid"), "dst", F.col("hops").alias("h2"))
+        two = a.join(b, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("hops"))
+        nxt = two.groupBy("src", "dst").agg(F.min("hops").alias("hops")).checkpoint()
+        n = nxt.count()
+        dist = nxt
+        if n == size:
             break
-        reached = reached.unionByName(new.withColumn("hops", F.lit(k)))
-        if k % checkpoint_every == 0:
-            reached = reached.checkpoint()
-        frontier = new
-    return reached.select(F.col("src").cast("int"), F.col("dst").cast("int"), F.col("hops").cast("int"))
+        size = n
+    return dist.select(F.col("src").cast("int"), F.col("dst").cast("int"), F.col("hops").cast("int"))
 
 
 def random_walks(edges: DataFrame, starts: DataFrame, walks_per_node: int = 10, length: int = 20,

@@ -27,22 +27,29 @@ def lane_panel(panel: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 
+def _moment_columns(df: DataFrame, prefix: str, d: str, with_std: bool) -> list:
+    n, s1, s2, s3 = (F.col(f"_{d}_{k}") for k in ("n", "s1", "s2", "s3"))
+    cols = [F.col(f"_{d}_min").cast("double").alias(f"{prefix}_{d}_min"),
+            F.col(f"_{d}_max").cast("double").alias(f"{prefix}_{d}_max"),
+            moments.mean(n, s1).alias(f"{prefix}_{d}_mean")]
+    if with_std:
+        cols.append(moments.sample_std(n, s1, s2).alias(f"{prefix}_{d}_std"))
+    cols.append(moments.skew(n, s1, s2, s3).alias(f"{prefix}_{d}_skew"))
+    return cols
+
+
 def slot_history(lp: DataFrame, cfg: FlowConfig) -> DataFrame:
     """period_for_<d>_{min,max,mean,skew} per (view, lane, stationID, same_period, target ordinal)."""
     key = ["view", "lane", "stationID", "same_period"]
     w = Window.partitionBy(*key).orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    cols = []
+    running = []
     for d, lab in DIRS.items():
         x = moments.dec(F.col(lab))
-        n = F.count(F.col(lab)).over(w)
-        s1, s2, s3 = F.sum(x).over(w), F.sum(x * x).over(w), F.sum(x * x * x).over(w)
-        cols += [
-            F.min(F.col(lab)).over(w).cast("double").alias(f"period_for_{d}_min"),
-            F.max(F.col(lab)).over(w).cast("double").alias(f"period_for_{d}_max"),
-            moments.mean(n, s1).alias(f"period_for_{d}_mean"),
-            moments.skew(n, s1, s2, s3).alias(f"period_for_{d}_skew"),
-        ]
-    return lp.select(*key, (F.col("ordinal") + 1).alias("ordinal"), *cols)
+        running += [F.count(F.col(lab)).over(w).alias(f"_{d}_n"), F.sum(x).over(w).alias(f"_{d}_s1"),
+                    F.sum(x * x).over(w).alias(f"_{d}_s2"), F.sum(x * x * x).over(w).alias(f"_{d}_s3"),
+                    F.min(lab).over(w).alias(f"_{d}_min"), F.max(lab).over(w).alias(f"_{d}_max")]
+    r = lp.select(*key, (F.col("ordinal") + 1).alias("ordinal"), *running)
+    return r.select(*key, "ordinal", *[c for d in DIRS for c in _moment_columns(r, "period_for", d, False)])
 
 
 def neighbour_history(lp: DataFrame, edges: DataFrame, cfg: FlowConfig) -> DataFrame:
@@ -63,15 +70,9 @@ def neighbour_history(lp: DataFrame, edges: DataFrame, cfg: FlowConfig) -> DataF
     day = nb.groupBy(*day_key).agg(*aggs).withColumnRenamed("s", "stationID")
     key = ["view", "lane", "stationID", "same_period"]
     w = Window.partitionBy(*key).orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    cols = []
+    running = []
     for d in DIRS:
-        n = F.sum(f"{d}_n").over(w)
-        s1, s2, s3 = (F.sum(f"{d}_s{i}").over(w) for i in (1, 2, 3))
-        cols += [
-            F.min(f"{d}_min").over(w).cast("double").alias(f"con_for_{d}_min"),
-            F.max(f"{d}_max").over(w).cast("double").alias(f"con_for_{d}_max"),
-            moments.mean(n, s1).alias(f"con_for_{d}_mean"),
-            moments.sample_std(n, s1, s2).alias(f"con_for_{d}_std"),
-            moments.skew(n, s1, s2, s3).alias(f"con_for_{d}_skew"),
-        ]
-    return day.select(*key, (F.col("ordinal") + 1).alias("ordinal"), *cols)
+        running += [F.sum(f"{d}_{k}").over(w).alias(f"_{d}_{k}") for k in ("n", "s1", "s2", "s3")]
+        running += [F.min(f"{d}_min").over(w).alias(f"_{d}_min"), F.max(f"{d}_max").over(w).alias(f"_{d}_max")]
+    r = day.select(*key, (F.col("ordinal") + 1).alias("ordinal"), *running)
+    return r.select(*key, "ordinal", *[c for d in DIRS for c in _moment_columns(r, "con_for", d, True)])

@@ -65,6 +65,13 @@ def lane_days(dates: DataFrame, day: dt.date, cfg: FlowConfig) -> DataFrame:
             .select("view", F.col("lane").cast("int"), "date", "ordinal", "source_date"))
 
 
+def local_lanes(lanes: DataFrame) -> DataFrame:
+    """The lane calendar as a local table: two rows per calendar day reach the Spark driver once,
+    so later plans broadcast a literal relation instead of re-deriving it from the panel."""
+    spark = lanes.sparkSession
+    return spark.createDataFrame(lanes.collect(), lanes.schema)
+
+
 def targets(lanes: DataFrame) -> DataFrame:
     return lanes.filter(F.col("ordinal") >= 1)
 

@@ -38,7 +38,7 @@ class ForecastRun:
 
     # -- features -------------------------------------------------------------------------
     def lanes(self) -> DataFrame:
-        return lane_ops.lane_days(self.panel.select("date").distinct(), self.day, self.cfg)
+        return lane_ops.local_lanes(lane_ops.lane_days(self.panel.select("date").distinct(), self.day, self.cfg))
 
     def features(self, view: str) -> DataFrame:
         """The view's feature table, materialised as Parquet under the run folder."""

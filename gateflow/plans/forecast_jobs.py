@@ -136,7 +136,7 @@ def ensemble_backtest(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_
     panel = base.panel
     cand = (panel.select("date").distinct().filter(~excluded_date_filter("date", cfg))
             .filter(F.col("date") < F.lit(base.day)))
-    # A handful of dates reach the driver: the backtest days.
+    # A handful of dates reach the Spark driver: the backtest days.
     chosen = [r["date"] for r in cand.orderBy(F.col("date").desc()).limit(days).collect()]
     parts = []
     for d in sorted(chosen):

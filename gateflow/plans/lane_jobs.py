@@ -23,7 +23,7 @@ class LaneInputs(Inputs):
 
     def lanes(self) -> DataFrame:
         panel = self.panel()
-        return lane_ops.lane_days(panel.select("date").distinct(), self.forecast_day, self.cfg)
+        return lane_ops.local_lanes(lane_ops.lane_days(panel.select("date").distinct(), self.forecast_day, self.cfg))
 
     def edges(self) -> DataFrame:
         return broadcast_if_small(matrix_to_edges(self.road_map), NETWORK_BROADCAST_ROWS)

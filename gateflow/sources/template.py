@@ -28,7 +28,7 @@ def read_template(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def forecast_day(template: DataFrame) -> dt.date:
     """The date being forecast: the earliest date among the template's start times.
 
-    One scalar reaches the driver; it parameterises every later plan.
+    One scalar reaches the Spark driver; it parameterises every later plan.
     """
     row = template.agg(F.min(F.to_date("startTime")).alias("d")).first()
     if row is None or row["d"] is None:
