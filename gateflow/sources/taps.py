@@ -54,10 +54,15 @@ def direction(cfg: FlowConfig) -> Column:
 
 
 def valid_taps(taps: DataFrame, cfg: FlowConfig) -> DataFrame:
-    """Kept taps with their calendar ``date`` (from ``time``, never the file name) and direction."""
-    return (taps.filter(is_valid(cfg))
-            .withColumn("date", F.to_date("time"))
-            .withColumn("direction", direction(cfg)))
+    """Kept taps with their calendar ``date`` (from ``time``, never the file name) and direction.
+
+    A table written by ``ingest``/``write_by_date`` already carries ``date`` as its partition
+    column (the same value); it is kept, so date filters prune partitions.
+    """
+    kept = taps.filter(is_valid(cfg))
+    if "date" not in taps.columns:
+        kept = kept.withColumn("date", F.to_date("time"))
+    return kept.withColumn("direction", direction(cfg))
 
 
 def ingest(taps: DataFrame, cfg: FlowConfig) -> tuple[DataFrame, DataFrame]:
