@@ -51,3 +51,18 @@ def approx_riders(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     return (valid.groupBy("stationID", "date")
                  .agg(F.approx_count_distinct("userID", rsd).cast("double").alias("riders_estimate")))
+
+
+def line_share(valid: DataFrame) -> DataFrame:
+    """Valid taps per station and reported line label (exact text, NULL as its own label),
+    with the label's share of the station's valid taps.
+
+    Transfer stations legitimately report several lines; any other station with more than one
+    label, or a label differing only in case or spaces, points at gate configuration faults.
+    The per-station total is a window over the aggregated rows (a few labels per station).
+    """
+    from pyspark.sql import Window
+    per = valid.groupBy("stationID", "lineID").agg(F.count(F.lit(1)).alias("taps"))
+    total = F.sum("taps").over(Window.partitionBy("stationID"))
+    return per.select("stationID", "lineID", F.col("taps").cast("long"),
+                      (F.col("taps") / total).cast("double").alias("share"))

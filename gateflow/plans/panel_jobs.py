@@ -170,3 +170,9 @@ def calendar_summary(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAU
     from gateflow.operators.lanes import calendar
     inp = Inputs(spark, data_dir, cfg)
     return calendar(inp.valid, inp.forecast_day, cfg)
+
+
+def station_line_share(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Taps per station and reported line label, with the label's share of the station's taps."""
+    from gateflow.operators.quality import line_share
+    return line_share(Inputs(spark, data_dir, cfg).valid)

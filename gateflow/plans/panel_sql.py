@@ -214,3 +214,10 @@ SELECT t.stationID, t.startTime, t.endTime,
        CASE WHEN t.stationID = 54 THEN 0.0 ELSE coalesce(m.o, 0.0) END AS outNums
 FROM submit_template t LEFT JOIN m ON m.stationID = t.stationID AND m.sp = strftime(t.startTime, '%H:%M:%S')
 """
+
+# Valid taps per station and exact line label, with the label's share of the station.
+STATION_LINE_SHARE_SQL = f"""
+SELECT stationID, lineID, count(*)::BIGINT AS taps,
+       (count(*) / sum(count(*)) OVER (PARTITION BY stationID))::DOUBLE AS share
+FROM ({VALID_TAPS_SQL}) v GROUP BY stationID, lineID
+"""
