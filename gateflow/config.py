@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,6 @@ class FlowConfig:
     # Weekly view with a weekend forecast day: training weekdays dropped per label.
     weekend_drop_in: tuple[int, ...] = (1,)
     weekend_drop_out: tuple[int, ...] = (1, 2)
-    # Neighbour pooling uses counts of adjacent stations.
-    extra: dict = field(default_factory=dict)
 
     @property
     def stations(self) -> list[int]:
