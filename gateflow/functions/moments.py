@@ -16,10 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEC = "decimal(38,0)"
+LONG = "bigint"
 
 
-def dec(c: Column) -> Column:
-    return c.cast(DEC)
+def dec(c: Column, sum_type: str = DEC) -> Column:
+    return c.cast(sum_type)
+
+
+def exact_sum_type(max_value: int | None, max_terms: int) -> str:
+    """The cheapest type whose sums of cubes stay exact: BIGINT when max^3 * terms < 2^62.
+
+    Callers pass a proven bound (the largest count and the most values any group can pool);
+    beyond it the sums use DECIMAL(38,0), which is exact but slower.
+    """
+    if max_value is None:
+        return LONG
+    return LONG if (abs(int(max_value)) ** 3) * max(int(max_terms), 1) < 2 ** 62 else DEC
 
 
 def power_sums(x: Column, prefix: str, agg=F.sum) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
 from gateflow.operators.buckets import STAT_SUFFIXES
-from gateflow.operators.history import lane_panel, neighbour_history, slot_history
+from gateflow.operators.history import lane_panel, neighbour_history, slot_history, sum_type_for
 from gateflow.operators.lanes import target_spine
 from gateflow.operators.windows import source_day_features
 from gateflow.sources.vectors import vector_columns
@@ -60,8 +60,9 @@ def feature_table(panel: DataFrame, lanes: DataFrame, edges: DataFrame, cfg: Flo
     src = src.select("stationID", F.col("startTime").alias("source_startTime"), *src_cols)
     labels = panel.select("stationID", "startTime", "inNums", "outNums")
     lp = lane_panel(panel, lanes_v)
-    hist = (slot_history(lp, cfg)
-            .join(neighbour_history(lp, edges, cfg), ["view", "lane", "stationID", "same_period", "ordinal"], "left"))
+    st = sum_type_for(panel, cfg)
+    hist = (slot_history(lp, cfg, st)
+            .join(neighbour_history(lp, edges, cfg, st), ["view", "lane", "stationID", "same_period", "ordinal"], "left"))
     out = (spine.join(src, ["stationID", "source_startTime"], "left")
                 .join(labels, ["stationID", "startTime"], "left")
                 .join(hist, ["view", "lane", "stationID", "same_period", "ordinal"], "left"))

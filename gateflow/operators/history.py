@@ -38,13 +38,21 @@ def _moment_columns(df: DataFrame, prefix: str, d: str, with_std: bool) -> list:
     return cols
 
 
-def slot_history(lp: DataFrame, cfg: FlowConfig) -> DataFrame:
+def sum_type_for(panel: DataFrame, cfg: FlowConfig) -> str:
+    """Exact power-sum type for history over ``panel``: any pooled group holds at most
+    dates x stations values, each at most the panel's largest count (one small aggregate)."""
+    r = panel.agg(F.max(F.greatest("inNums", "outNums")).alias("m"),
+                  F.countDistinct("date").alias("d")).first()
+    return moments.exact_sum_type(r["m"], (r["d"] or 1) * cfg.n_stations)
+
+
+def slot_history(lp: DataFrame, cfg: FlowConfig, sum_type: str = moments.DEC) -> DataFrame:
     """period_for_<d>_{min,max,mean,skew} per (view, lane, stationID, same_period, target ordinal)."""
     key = ["view", "lane", "stationID", "same_period"]
     w = Window.partitionBy(*key).orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     running = []
     for d, lab in DIRS.items():
-        x = moments.dec(F.col(lab))
+        x = moments.dec(F.col(lab), sum_type)
         running += [F.count(F.col(lab)).over(w).alias(f"_{d}_n"), F.sum(x).over(w).alias(f"_{d}_s1"),
                     F.sum(x * x).over(w).alias(f"_{d}_s2"), F.sum(x * x * x).over(w).alias(f"_{d}_s3"),
                     F.min(lab).over(w).alias(f"_{d}_min"), F.max(lab).over(w).alias(f"_{d}_max")]
@@ -52,7 +60,7 @@ def slot_history(lp: DataFrame, cfg: FlowConfig) -> DataFrame:
     return r.select(*key, "ordinal", *[c for d in DIRS for c in _moment_columns(r, "period_for", d, False)])
 
 
-def neighbour_history(lp: DataFrame, edges: DataFrame, cfg: FlowConfig) -> DataFrame:
+def neighbour_history(lp: DataFrame, edges: DataFrame, cfg: FlowConfig, sum_type: str = moments.DEC) -> DataFrame:
     """con_for_<d>_{min,max,mean,std,skew} per (view, lane, stationID, same_period, target ordinal).
 
     Each (neighbour, earlier date) count is one observation. The join to the edge list
@@ -64,7 +72,7 @@ def neighbour_history(lp: DataFrame, edges: DataFrame, cfg: FlowConfig) -> DataF
     day_key = ["view", "lane", "ordinal", "s", "same_period"]
     aggs = []
     for d, lab in DIRS.items():
-        x = moments.dec(F.col(lab))
+        x = moments.dec(F.col(lab), sum_type)
         aggs += [F.count(F.col(lab)).alias(f"{d}_n"), F.sum(x).alias(f"{d}_s1"), F.sum(x * x).alias(f"{d}_s2"),
                  F.sum(x * x * x).alias(f"{d}_s3"), F.min(lab).alias(f"{d}_min"), F.max(lab).alias(f"{d}_max")]
     day = nb.groupBy(*day_key).agg(*aggs).withColumnRenamed("s", "stationID")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gateflow.config import DEFAULT, FlowConfig
 from gateflow.operators import lanes as lane_ops
 from gateflow.operators.features import feature_table
-from gateflow.operators.history import lane_panel, neighbour_history, slot_history
+from gateflow.operators.history import lane_panel, neighbour_history, slot_history, sum_type_for
 from gateflow.plans.common import Inputs
 from gateflow.sources.io import broadcast_if_small
 from gateflow.sources.road_map import matrix_to_edges
@@ -68,7 +68,8 @@ def slot_history_stats(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEF
     """Own-slot history statistics per view, target date, station and slot."""
     inp = LaneInputs(spark, data_dir, cfg)
     lanes = inp.lanes()
-    h = _history_keys(slot_history(lane_panel(inp.panel(), lanes), cfg), lanes)
+    panel = inp.panel()
+    h = _history_keys(slot_history(lane_panel(panel, lanes), cfg, sum_type_for(panel, cfg)), lanes)
     return h.select("view", "stationID", "date", "same_period",
                     *[f"period_for_{d}_{x}" for d in ("in", "out") for x in ("min", "max", "mean", "skew")])
 
@@ -78,7 +79,8 @@ def neighbour_history_stats(spark: SparkSession, data_dir: str, cfg: FlowConfig
     inp = LaneInputs(spark, data_dir, cfg)
     lanes = inp.lanes()
     spine = lane_ops.target_spine(lanes, cfg).select("view", "lane", "ordinal", "date", "stationID", "same_period")
-    nh = neighbour_history(lane_panel(inp.panel(), lanes), inp.edges(), cfg)
+    panel = inp.panel()
+    nh = neighbour_history(lane_panel(panel, lanes), inp.edges(), cfg, sum_type_for(panel, cfg))
     out = spine.join(nh, ["view", "lane", "stationID", "same_period", "ordinal"], "left")
     return out.select("view", "stationID", "date", "same_period",
                       *[f"con_for_{d}_{x}" for d in ("in", "out") for x in ("min", "max", "mean", "std", "skew")])
