@@ -99,23 +99,25 @@ def random_walks(edges: DataFrame, starts: DataFrame, walks_per_node: int = 10,
 
 
 def train_embeddings(walks: DataFrame, dims: int = 8, seed: int = 1, window: int = 5, iterations: int = 5):
-    """Word2Vec (skip-gram) over the walks, one sentence per walk: an 8-wide vector per station.
+    """Word2Vec (skip-gram) over the walks, one sentence per walk: a ``dims``-wide vector per station.
 
-    Sentences are built on the executors (ordered by step) and handed to MLlib in walk-id
-    order in one partition, so the same seed gives the same vectors however the walks were
-    partitioned. The corpus is walks-per-station x stations sentences, fixed by the network.
+    Sentences are built on the executors (ordered by step). MLlib merges per-partition
+    updates with a sum whose order follows shuffle fetch order, so for repeatable vectors the
+    corpus is trained as one partition, sorted by walk id. The corpus is bounded by the
+    network (stations x walks per station x walk length; 16,200 tokens for 81 stations), not
+    by the tap volume.
     """
     from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
 
     sentences = (walks.groupBy("walk_id")
                       .agg(F.sort_array(F.collect_list(F.struct("step", F.col("stationID").cast("string").alias("s"))))
                            .alias("steps"))
-                      .select("walk_id", F.col("steps.s").alias("tokens"))
-                      .orderBy("walk_id").coalesce(1))
+                      .select("walk_id", F.col("steps.s").alias("tokens")))
+    placed = sentences.repartition(1).sortWithinPartitions("walk_id")
     w2v = Word2Vec(vectorSize=dims, minCount=1, seed=seed, windowSize=window, maxIter=iterations,
                    numPartitions=1, inputCol="tokens", outputCol="v")
-    model = w2v.fit(sentences)
-    from pyspark.ml.functions import vector_to_array
+    model = w2v.fit(placed)
     return model.getVectors().select(F.col("word").cast("int").alias("stationID"),
                                      vector_to_array("vector", "float32").alias("vector"))
 

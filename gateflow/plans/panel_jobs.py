@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from gateflow.config import DEFAULT, FlowConfig
 from gateflow.functions.calendar import excluded_date_filter, iso_weekday, slot_key
-from gateflow.operators import buckets, panel as panel_ops
+from gateflow.operators import buckets
 from gateflow.operators.baseline import slot_mean_forecast
 from gateflow.operators.lanes import with_position
 from gateflow.operators.panel import PANEL_COLUMNS

@@ -42,8 +42,13 @@ def test_embeddings_place_neighbours_closer(spark, sf0001):
     ensure_checkpoint_dir(spark)
     e = edges_of(spark, sf0001)
     starts = read_road_map(spark, table_path(sf0001, "road_map")).select(F.col("src").alias("stationID"))
-    vec = graph.train_embeddings(graph.random_walks(e, starts, 10, 20, seed=1), 8, 1)
+    walks = graph.random_walks(e, starts, 10, 20, seed=1)
+    vec = graph.train_embeddings(walks, 8, 1)
     assert vec.count() == 81
+    again = graph.train_embeddings(walks.repartition(11, "stationID"), 8, 1)
+    a = {r["stationID"]: r["vector"] for r in vec.collect()}
+    b = {r["stationID"]: r["vector"] for r in again.collect()}
+    assert a == b
     hops = graph.hop_distances(e)
     sc = graph.adjacency_score(vec, e).toPandas()
     assert sc["gap"].mean() > 0

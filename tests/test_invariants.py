@@ -113,3 +113,17 @@ def test_windows_match_pandas_rolling_and_ewm(spark):
                                        check_names=False)
         pd.testing.assert_series_equal(out[f"ewm_{t}_for_in_mean"], s.ewm(span=t).mean(), check_names=False,
                                        rtol=1e-9)
+
+
+def test_ingest_splits_every_row_once(spark, odd):
+    from gateflow.sources.taps import ingest
+    taps = read_taps(spark, table_path(odd, "taps"))
+    kept, quarantine = ingest(taps, DEFAULT)
+    q = quarantine.groupBy("reason").count().toPandas().set_index("reason")["count"].to_dict()
+    assert kept.count() + sum(q.values()) == taps.count()
+    bad_status = taps.filter(~F.col("status").isin(0, 1) | F.col("status").isNull()).count()
+    assert q.get("bad_status", 0) == bad_status
+    bad_station = taps.filter(F.col("status").isin(0, 1)
+                              & (~F.col("stationID").between(0, 80) | (F.col("stationID") == 54))).count()
+    assert q.get("bad_station", 0) == bad_station
+    assert kept.filter(~F.col("direction").isin("in", "out")).count() == 0

@@ -6,7 +6,6 @@ import math
 import tempfile
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
 from gateflow.operators.model import patience_rounds
