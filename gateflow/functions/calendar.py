@@ -44,8 +44,12 @@ def bucket_minute_offset(ts: Column | str, width_minutes: int) -> Column:
 
 
 def slot_key(ts: Column | str) -> Column:
-    """Time-of-day key 'HH:mm:ss' (the ``same_period`` column)."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Time-of-day key 'HH:mm:ss' (the ``same_period`` column).
+
+    Built from the wall-clock fields, so no time-zone conversion can move a slot.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def excluded_date_filter(date_col: Column | str, cfg: FlowConfig) -> Column:
