@@ -139,3 +139,24 @@ def test_post_processing_golden(spark):
     assert [(r["cw"], r["cd"]) for r in out.collect()] == [(2, 4), (0, 10), (0, 0)]
     assert [r["b"] for r in early] == pytest.approx([2.8, 4.0, 0.0])
     assert [r["b"] for r in late] == pytest.approx([3.072, 5.76, 0.0])
+
+
+def test_weekend_forecast_split_rules(spark):
+    """Sunday forecast: weekly inNums drops Monday targets, outNums Mondays and Tuesdays;
+    the validation Saturday is kept; the daily lane holds every day."""
+    days = [dt.date(2031, 3, 1) + dt.timedelta(days=i) for i in range(29)]
+    dates = spark.createDataFrame([Row(date=d) for d in days])
+    sunday = dt.date(2031, 3, 30)
+    assert sunday.isoweekday() == 7
+    ln = lanes.lane_days(dates, sunday, CFG)
+    sp = lanes.temporal_split(ln, sunday, CFG).toPandas()
+    wk = sp[sp.view == "weekly"]
+    dow = lambda s: s.apply(lambda d: d.isoweekday())
+    tin = wk[(wk.label == "inNums") & (wk.split == "train")]
+    tout = wk[(wk.label == "outNums") & (wk.split == "train")]
+    assert 1 not in set(dow(tin.date)) and 2 in set(dow(tin.date))
+    assert not ({1, 2} & set(dow(tout.date)))
+    assert set(wk[wk.split == "valid"].date) == {dt.date(2031, 3, 29)}
+    assert set(wk[wk.split == "test"].date) == {sunday}
+    daily = sp[(sp.view == "daily") & (sp.label == "inNums")]
+    assert set(dow(daily.date)) == set(range(1, 8))
