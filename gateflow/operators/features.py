@@ -49,15 +49,28 @@ def feature_columns(cfg: FlowConfig, with_embeddings: bool) -> list[str]:
     return cols + ["inNums", "outNums"]
 
 
+def source_columns(cfg: FlowConfig) -> list[str]:
+    """Feature columns that describe the source day (panel statistics, shifts, smoothers)."""
+    return [c for c in direction_columns("in", cfg) + direction_columns("out", cfg)
+            if not c.startswith(("period_", "con_"))]
+
+
+def source_day_table(panel: DataFrame, cfg: FlowConfig) -> DataFrame:
+    """Source-day feature columns of every panel row, keyed (stationID, source_startTime).
+
+    The same table serves both views, so a run may materialise it once.
+    """
+    return source_day_features(panel, cfg).select(
+        "stationID", F.col("startTime").alias("source_startTime"), *source_columns(cfg))
+
+
 def feature_table(panel: DataFrame, lanes: DataFrame, edges: DataFrame, cfg: FlowConfig,
-                  view: str, vectors: DataFrame | None = None, keep_keys: bool = True) -> DataFrame:
+                  view: str, vectors: DataFrame | None = None, keep_keys: bool = True,
+                  source_table: DataFrame | None = None) -> DataFrame:
     """Feature rows of one view; ``keep_keys`` adds (view, lane, date, ordinal) for splitting."""
     spine = target_spine(lanes, cfg, views=(view,))
     lanes_v = lanes.filter(F.col("view") == view)
-    src = source_day_features(panel, cfg)
-    src_cols = [c for c in direction_columns("in", cfg) + direction_columns("out", cfg)
-                if not c.startswith(("period_", "con_"))]
-    src = src.select("stationID", F.col("startTime").alias("source_startTime"), *src_cols)
+    src = source_table if source_table is not None else source_day_table(panel, cfg)
     labels = panel.select("stationID", "startTime", "inNums", "outNums")
     lp = lane_panel(panel, lanes_v)
     st = sum_type_for(panel, cfg)

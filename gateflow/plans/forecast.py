@@ -20,7 +20,7 @@ from gateflow.functions.calendar import iso_weekday
 from gateflow.operators import lanes as lane_ops
 from gateflow.operators import model as mdl
 from gateflow.operators.baseline import blend, clean_forecast
-from gateflow.operators.features import feature_table
+from gateflow.operators.features import feature_table, source_day_table
 from gateflow.sources.io import ensure_checkpoint_dir, path_exists, read_text, write_text
 
 LABELS = ("inNums", "outNums")
@@ -40,12 +40,20 @@ class ForecastRun:
     def lanes(self) -> DataFrame:
         return lane_ops.local_lanes(lane_ops.lane_days(self.panel.select("date").distinct(), self.day, self.cfg))
 
+    def source_table(self) -> DataFrame:
+        """Source-day window features of every panel row, written once per run for both views."""
+        p = f"{self.path}/features/source_day"
+        if not path_exists(self.spark, p + "/_SUCCESS"):
+            source_day_table(self.panel, self.cfg).write.mode("overwrite").parquet(p)
+        return self.spark.read.parquet(p)
+
     def features(self, view: str) -> DataFrame:
         """The view's feature table, materialised as Parquet under the run folder."""
         p = f"{self.path}/features/{view}"
         if not path_exists(self.spark, p + "/_SUCCESS"):
             vec = self.vectors if view == "weekly" else None
-            ft = feature_table(self.panel, self.lanes(), self.edges, self.cfg, view, vectors=vec)
+            ft = feature_table(self.panel, self.lanes(), self.edges, self.cfg, view, vectors=vec,
+                               source_table=self.source_table())
             ft.write.mode("overwrite").partitionBy("date").parquet(p)
         return self.spark.read.parquet(p)
 
