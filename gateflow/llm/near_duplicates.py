@@ -8,7 +8,8 @@ most E differences, within the first run * (E + 1) hashes. These runs are the jo
 2. Groups that share a key meet at the key's hub, its smallest group.
 3. Keys with too many groups (passages that many documents quote) are dropped, and the groups that had them look
    for longer runs instead. Alike sets share these too, so no link is lost.
-4. Groups expand into members, whose whole texts are compared hub by hub.
+4. Groups expand into members. Hub by hub, counts of their hashes by class rule out most of them as too different;
+   the whole texts of the rest are compared.
 
 A hub that is still too large is compared block by block, so no task holds more than two blocks. A hub's documents
 are linked as a forest: a pair that is known to be connected is not compared again.
@@ -32,7 +33,7 @@ from gateflow.llm.hashing import runs, shingle_set
 from gateflow.llm.tables import saved
 from gateflow.sources.io import run_dir, table_path
 
-PROFILE = "n long, set_id binary, prefix_id long, keys array<long>"
+PROFILE = "n long, set_id binary, prefix_id long, keys array<long>, counts binary"
 #: Members of a block; a task compares two blocks at most.
 BLOCK = 1000
 #: Hubs' members whose ids may be broadcast to pick their texts (32 MB); beyond it, a shuffled join does.
@@ -56,32 +57,35 @@ def _profiles(words: int, alike: Fraction, run: int):
         keys = np.unique(runs(prefix, run)) if differences else found[:0]
         digest = hashlib.blake2b(prefix.tobytes() + len(found).to_bytes(8, "little"), digest_size=8).digest()
         return (len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                int.from_bytes(digest, "little", signed=True), keys.view(np.int64))
+                int.from_bytes(digest, "little", signed=True), keys.view(np.int64), class_counts(found).tobytes())
 
     @pandas_udf(PROFILE)
     def profiles(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([profile(t) for t in batch], columns=["n", "set_id", "prefix_id", "keys"])
+            yield pd.DataFrame([profile(t) for t in batch], columns=["n", "set_id", "prefix_id", "keys", "counts"])
 
     return profiles
 
 
-def forest(ids: list[int], found: list[np.ndarray], alike: Fraction, split: int = 0) -> list[tuple[int, int]]:
-    """Links that connect exactly what all alike pairs would connect. Only pairs across ``split`` count, if given.
+def class_counts(found: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each class, 255 at most."""
+    return np.minimum(np.bincount((found & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES), 255).astype(np.uint8)
 
-    Counts of hashes by class bound a pair's difference from below; what passes is compared exactly.
-    """
-    counts = np.stack([np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
-                       for s in found]).astype(np.int32)
-    sizes = np.array([len(s) for s in found])
+
+def hopeful(counts: np.ndarray, sizes: np.ndarray, i: int, end: int, alike: Fraction) -> np.ndarray:
+    """Which of the first ``end`` sets may be alike to set ``i``: class counts bound a difference from below."""
+    apart = np.abs(counts[:end].astype(np.int16) - counts[i]).sum(1)
+    # |intersection| <= (sizes - apart) / 2, and alike sets need intersection / union >= alike
+    most = (sizes[:end] + sizes[i] - apart) // 2
+    return np.flatnonzero(most * alike.denominator >= (sizes[:end] + sizes[i] - most) * alike.numerator)
+
+
+def forest(ids: list[int], found: list[np.ndarray], alike: Fraction, split: int = 0) -> list[tuple[int, int]]:
+    """Links that connect exactly what all alike pairs would connect. Only pairs across ``split`` count, if given."""
+    counts, sizes = np.stack([class_counts(s) for s in found]), np.array([len(s) for s in found])
     root, links = np.arange(len(ids)), []
     for i in range(max(1, split), len(ids)):
-        end = split or i
-        apart = np.abs(counts[:end] - counts[i]).sum(1)
-        # |intersection| <= (sizes - apart) / 2, and alike sets need intersection / union >= alike
-        most = (sizes[:end] + sizes[i] - apart) // 2
-        hopeful = most * alike.denominator >= (sizes[:end] + sizes[i] - most) * alike.numerator
-        for j in np.flatnonzero(hopeful):
+        for j in hopeful(counts, sizes, i, split or i, alike):
             if root[j] == root[i]:
                 continue
             both = len(np.intersect1d(found[i], found[j], assume_unique=True))
@@ -91,30 +95,51 @@ def forest(ids: list[int], found: list[np.ndarray], alike: Fraction, split: int
     return links
 
 
-def _compare(words: int, alike: Fraction):
-    """Link the members of each (hub, left, right) cell; rows arrive sorted by cell."""
+def _by_cell(of, columns: dict[str, str]):
+    """Apply ``of`` to the members of each (hub, left, right) cell: their rows, and the number of those of block left
+    if it is compared with another. Rows arrive sorted by cell."""
 
-    def of(cell: tuple, rows: list[tuple]) -> list[tuple[int, int]]:
+    def cell_rows(cell: tuple, rows: list[tuple]) -> list[tuple]:
         rows = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[1] != cell[1], r[0]))
         split = 0 if cell[1] == cell[2] else sum(r[1] == cell[1] for r in rows)
         if len(rows) < 2 or cell[1] != cell[2] and split in (0, len(rows)):
             return []
-        return forest([r[0] for r in rows], [shingle_set(r[2], words) for r in rows], alike, split)
+        return of(cell, rows, split)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cell, rows = None, []
         for batch in batches:
-            links = []
-            for hub, left, right, rid, block, text in batch.itertuples(index=False, name=None):
+            out = []
+            for hub, left, right, *member in batch.itertuples(index=False, name=None):
                 if (hub, left, right) != cell:
-                    links += of(cell, rows) if rows else []
+                    out += cell_rows(cell, rows) if rows else []
                     cell, rows = (hub, left, right), []
-                rows.append((rid, block, text))
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                rows.append(tuple(member))
+            yield pd.DataFrame(out, columns=list(columns)).astype(columns)
         if rows:
-            yield pd.DataFrame(of(cell, rows), columns=["a", "b"], dtype="int64")
+            yield pd.DataFrame(cell_rows(cell, rows), columns=list(columns)).astype(columns)
+
+    return apply
+
+
+def _compare(words: int, alike: Fraction):
+    """Links between the members (rid, block, text) of a cell."""
+    return _by_cell(lambda cell, rows, split: forest([r[0] for r in rows], [shingle_set(r[2], words) for r in rows], alike, split),
+                    {"a": "int64", "b": "int64"})
+
+
+def _screen(alike: Fraction):
+    """The members (rid, block, n, counts) of a cell that may be alike to another one."""
+
+    def screen(cell: tuple, rows: list[tuple], split: int) -> list[tuple]:
+        counts, sizes = np.stack([np.frombuffer(r[3], np.uint8) for r in rows]), np.array([r[2] for r in rows])
+        kept = set()
+        for i in range(max(1, split), len(rows)):
+            near = hopeful(counts, sizes, i, split or i, alike)
+            kept.update([i, *near] if len(near) else [])
+        return [(*cell, *rows[i][:2]) for i in kept]
 
-    return compare
+    return _by_cell(screen, {"hub": "int64", "left": "int64", "right": "int64", "rid": "int64", "block": "int64"})
 
 
 def _pick(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -169,7 +194,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("hub", "rid", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
                      "rid", "block"))
-    cells = saved(cells, folder, "cells")
+    known = rows.select("rid", "n", "counts").join(members.select("rid"), "rid", "left_semi").dropDuplicates(["rid"])
+    cells = (cells.join(known, "rid").select("hub", "left", "right", "rid", "block", "n", "counts")
+             .repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right"))
+    cells = saved(cells.mapInPandas(_screen(alike), "hub long, left long, right long, rid long, block long"), folder, "cells")
     compared = (cells.join(_pick(texts, cells.select("rid").distinct()), "rid")
                 .select("hub", "left", "right", "rid", "block", "text")
                 .repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right"))
