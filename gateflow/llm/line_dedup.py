@@ -32,22 +32,27 @@ def window_hashes(text: Column) -> Column:
         F.sequence(F.lit(1), F.size(h) - (LINES - 1)), lambda i: F.xxhash64(F.slice(h, i, LINES)))))
 
 
-@pandas_udf("text string, n_removed int, n_lines int")
-def without_windows(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    """Each text without the non-blank lines that the given windows cover, or blank lines between these."""
-    def cut(text: str | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
-        if starts is None or text is None:
-            return None, 0, 0
-        lines = text.split("\n")
-        at = np.array([i for i, x in enumerate(lines) if x.strip(" \t\n\v\f\r")])
-        change = np.zeros(len(lines) + 1, int)
-        np.add.at(change, at[starts], 1)
-        np.add.at(change, at[starts + LINES - 1] + 1, -1)
-        gone = np.cumsum(change)[:-1] > 0
-        return "\n".join(x for x, g in zip(lines, gone) if not g), int(gone.sum()), len(lines)
-
-    for texts, starts in batches:
-        yield pd.DataFrame([cut(*x) for x in zip(texts, starts)], columns=["text", "n_removed", "n_lines"])
+def _cut(text: str | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
+    if starts is None or text is None:
+        return None, 0, 0
+    lines = text.split("\n")
+    at = np.array([i for i, x in enumerate(lines) if x.strip(" \t\n\v\f\r")])
+    change = np.zeros(len(lines) + 1, int)
+    np.add.at(change, at[starts], 1)
+    np.add.at(change, at[starts + LINES - 1] + 1, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    return "\n".join(x for x, g in zip(lines, gone) if not g), int(gone.sum()), len(lines)
+
+
+def without_windows(text: Column, starts: Column) -> Column:
+    """A text without the non-blank lines that the given windows cover, or blank lines between these."""
+
+    @pandas_udf("text string, n_removed int, n_lines int")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, windows in batches:
+            yield pd.DataFrame([_cut(*x) for x in zip(texts, windows)], columns=["text", "n_removed", "n_lines"])
+
+    return cut(text, starts)
 
 
 def _keys(id_col: str, text_col: str) -> tuple[Column, Column]:
@@ -69,7 +74,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .groupBy("id", "text_hash").agg(F.collect_list("at").alias("starts")))
     rows = docs.select(F.struct("*").alias("row"), *_keys(id_col, text_col)).join(later, ["id", "text_hash"], "left")
     found = F.col("starts").isNotNull()
-    cut = rows.select("row", "starts", without_windows(F.when(found, F.col(f"row.`{text_col}`")), "starts").alias("cut"))
+    cut = rows.select("row", "starts", without_windows(F.when(found, F.col(f"row.`{text_col}`")), F.col("starts")).alias("cut"))
     values = {text_col: F.when(found, F.col("cut.text")).otherwise(F.col(f"row.`{text_col}`"))}
     kept = [c for c in docs.columns if c != "n_removed"]
     return cut.select(*(values.get(c, F.col(f"row.`{c}`")).alias(c) for c in kept), F.col("cut.n_removed").alias("n_removed"))

@@ -3,7 +3,7 @@
 Lines are normalised (lower case, digits and white space as one space) and hashed. For every host, the documents
 that hold a line are counted; a line above the limits is boilerplate and is removed, and a document that loses most
 of its words this way is rejected. Copies of a document must not turn its lines into boilerplate, so documents count
-by their least line hash, which exact and near copies share.
+by the least hash among their other lines, which exact and near copies share.
 """
 
 from __future__ import annotations
@@ -70,10 +70,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     counted = let(words_of(F.col(text_col)), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                              F.col(host_col).alias("host"), F.xxhash64(text_col).alias("text_hash"),
-                             counted.alias("counted"), *(c.alias(k) for k, c in _measures(F.coalesce(F.col(text_col), F.lit(""))).items()))
-                 .withColumn("kind", F.array_min("lines.line")), folder, "measures")
+                             counted.alias("counted"), *(c.alias(k) for k, c in _measures(F.coalesce(F.col(text_col), F.lit(""))).items())), folder, "measures")
 
-    held = rows.select("host", "kind", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    least = F.slice(F.array_sort(F.array_distinct("lines.line")), 1, 2)
+    held = (rows.select("host", least.alias("least"), F.explode(F.array_distinct("lines.line")).alias("line"))
+            .select("host", "line", F.when(F.col("line") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
+                    .otherwise(F.get("least", F.lit(0))).alias("kind")).distinct())
     hosts = rows.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("host_docs"))
     common = (held.groupBy("host", "line").agg(F.count("*").alias("docs")).filter(F.col("docs") > LINE_DOCS)
               .join(hosts, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("docs") > LINE_SHARE * F.col("host_docs"))
