@@ -12,10 +12,9 @@ class FlowConfig:
     # panels and forecast as 0.
     n_stations: int = 81
     excluded_stations: tuple[int, ...] = (54,)
-    # Dates dropped before any history or feature is built. New Year's Day is a holiday whose
-    # traffic does not resemble any other day, so it is excluded by rule.
-    exclude_new_year: bool = True
-    excluded_dates: tuple[str, ...] = ()
+    # Dates dropped before any history or feature is built: holidays whose traffic does not
+    # resemble any other day.
+    excluded_dates: tuple[str, ...] = ("2031-01-01",)
     # Bucket width in minutes; must divide a day.
     bucket_minutes: int = 10
     # Status codes of entries and exits.

@@ -38,7 +38,7 @@ def bucket_minute_offset(ts: Column | str, width_minutes: int) -> Column:
     same skew as power sums of the raw minute with far less cancellation.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    if width_minutes >= 60:
+    if 60 % width_minutes:  # such buckets may run past a full hour, where the minute starts again
         return F.minute(ts)
     return F.minute(ts) % F.lit(width_minutes)
 
@@ -56,8 +56,6 @@ def excluded_date_filter(date_col: Column | str, cfg: FlowConfig) -> Column:
     """True for dates the configuration excludes from history."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     cond = F.lit(False)
-    if cfg.exclude_new_year:
-        cond = cond | ((F.month(d) == 1) & (F.dayofmonth(d) == 1))
     if cfg.excluded_dates:
         cond = cond | d.isin([F.lit(x).cast("date") for x in cfg.excluded_dates])
     return cond

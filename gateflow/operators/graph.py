@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def audit(edges: DataFrame) -> DataFrame:
-    """Per station (a src or a dst): out- and in-degree, self-loop, and one-way neighbours."""
+def audit(edges: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+    """Per station: out- and in-degree, self-loop, and one-way neighbours.
+
+    Stations are those of ``stations`` (column stationID), where given, and every src and dst.
+    """
     rev = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("back"))
     tagged = edges.join(rev, ["src", "dst"], "left")
     out = tagged.groupBy(F.col("src").alias("station")).agg(
@@ -21,6 +24,8 @@ def audit(edges: DataFrame) -> DataFrame:
         F.sum(F.when((F.col("src") != F.col("dst")) & F.col("back").isNull(), 1).otherwise(0)).alias("one_way"))
     inn = edges.groupBy(F.col("dst").alias("station")).agg(F.count(F.lit(1)).alias("in_degree"))
     both = out.join(inn, "station", "full")
+    if stations is not None:
+        both = both.join(stations.select(F.col("stationID").alias("station")).distinct(), "station", "full")
     return both.select(
         F.col("station").cast("int"),
         F.coalesce("out_degree", F.lit(0)).cast("int").alias("out_degree"),
@@ -30,14 +35,16 @@ def audit(edges: DataFrame) -> DataFrame:
 
 
 def nodes(edges: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
-    """Every station that is a matrix row, a src or a dst."""
+    """Every station that is a matrix row or column, a src or a dst."""
     n = edges.select(F.col("src").alias("stationID")).union(edges.select(F.col("dst").alias("stationID")))
     if matrix is not None:
+        columns = [int(c.rpartition("_")[2]) for c in matrix.columns if c != "src"]
         n = n.union(matrix.select(F.col("src").cast("int").alias("stationID")))
+        n = n.union(matrix.sparkSession.createDataFrame([(c,) for c in columns], "stationID int"))
     return n.distinct()
 
 
-def hop_distances(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def hop_distances(edges: DataFrame, max_rounds: int = 64, stations: DataFrame | None = None) -> DataFrame:
     """Fewest directed hops for every reachable ordered pair (each station reaches itself in 0).
 
     Min-plus path doubling: after round k the table holds the exact distance of every pair
@@ -47,7 +54,8 @@ def hop_distances(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     round finds no new pair. Every round is checkpointed, so lineage stays one round deep.
     """
     e = edges.select("src", "dst").distinct()
-    self_pairs = nodes(e).select(F.col("stationID").alias("src"), F.col("stationID").alias("dst"), F.lit(0).alias("hops"))
+    known = nodes(e) if stations is None else nodes(e).union(stations.select("stationID")).distinct()
+    self_pairs = known.select(F.col("stationID").alias("src"), F.col("stationID").alias("dst"), F.lit(0).alias("hops"))
     one = e.filter(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).alias("hops"))
     dist = self_pairs.unionByName(one).groupBy("src", "dst").agg(F.min("hops").alias("hops")).checkpoint()
     size = dist.count()

@@ -20,13 +20,17 @@ def road_map_edges(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT
 
 def road_map_audit(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Degrees, self-loops and one-way entries per station."""
-    return graph.audit(matrix_to_edges(Inputs(spark, data_dir, cfg).road_map))
+    road_map = Inputs(spark, data_dir, cfg).road_map
+    edges = matrix_to_edges(road_map)
+    return graph.audit(edges, graph.nodes(edges, road_map))
 
 
 def station_hop_distances(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Fewest directed hops between every reachable ordered pair of stations."""
     ensure_checkpoint_dir(spark)
-    return graph.hop_distances(matrix_to_edges(Inputs(spark, data_dir, cfg).road_map))
+    road_map = Inputs(spark, data_dir, cfg).road_map
+    edges = matrix_to_edges(road_map)
+    return graph.hop_distances(edges, stations=graph.nodes(edges, road_map))
 
 
 def station_vector_columns(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:

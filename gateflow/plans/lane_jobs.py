@@ -41,7 +41,8 @@ def source_target_pairs(spark: SparkSession, data_dir: str, cfg: FlowConfig = DE
     """Each target bucket paired with the same slot of its source date, with the target's labels."""
     inp = LaneInputs(spark, data_dir, cfg)
     spine = lane_ops.target_spine(inp.lanes(), cfg)
-    labels = inp.panel().select("stationID", "startTime", "inNums", "outNums")
+    known = F.to_date("startTime") < F.lit(inp.forecast_day)
+    labels = inp.panel().filter(known).select("stationID", "startTime", "inNums", "outNums")
     return (spine.join(labels, ["stationID", "startTime"], "left")
                  .select("view", "stationID", "startTime", "source_startTime", "inNums", "outNums"))
 

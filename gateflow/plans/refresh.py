@@ -27,7 +27,7 @@ LEDGER_SCHEMA = T.StructType([T.StructField("record_file", T.StringType())])
 def merged_files(spark: SparkSession, ledger_dir: str) -> DataFrame:
     if not path_exists(spark, ledger_dir):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.parquet(ledger_dir).select(F.col("record_file").cast("string")).distinct()
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).select("record_file").distinct()
 
 
 def refresh_panel(spark: SparkSession, taps: DataFrame, panel_dir: str, ledger_dir: str,
@@ -35,8 +35,7 @@ def refresh_panel(spark: SparkSession, taps: DataFrame, panel_dir: str, ledger_d
     """Merge the record files ``new_files`` of ``taps`` into the panel table at ``panel_dir``."""
     new = spark.createDataFrame([(f,) for f in sorted(set(new_files))], LEDGER_SCHEMA)
     seen = merged_files(spark, ledger_dir).unionByName(new).distinct()
-    # The ledger holds one row per delivered file: bounded by the delivery calendar.
-    delivered = taps.join(F.broadcast(seen), "record_file", "left_semi")
+    delivered = taps.join(seen, "record_file", "left_semi")
     touched = [r["date"] for r in valid_taps(taps.join(F.broadcast(new), "record_file", "left_semi"), cfg)
                .select("date").distinct().collect()]
     if touched:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def _listed(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """(path, length, modification time) of every file below ``path``; one call to the JVM lists a whole folder."""
+    fs, hp = _fs(spark, path)
+    listing = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(hp))
+    found = []
+    for name, folder, rest in re.findall(r"FileStatus\{path=(.*?); isDirectory=(true|false);(.*?)\}", listing):
+        if folder == "true":
+            found += _listed(spark, name)
+        else:
+            length, modified = (re.search(rf"\b{k}=(\d+)", rest)[1] for k in ("length", "modification_time"))
+            found.append((name, length, modified))
+    return found
+
+
 def fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
     """Hash of input files (name, length, modification time) and parameters.
 
@@ -81,11 +96,7 @@ def fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
     """
     items = []
     for p in paths:
-        fs, hp = _fs(spark, p)
-        it = fs.listFiles(hp, True)
-        while it.hasNext():
-            st = it.next()
-            items.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        items += _listed(spark, p)
     items.sort()
     blob = json.dumps({"files": items, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]

@@ -52,7 +52,7 @@ def _latest_generations(spark: SparkSession, state_dir: str, dates: list, batch_
     from gateflow.sources.io import path_exists
     if not path_exists(spark, f"{state_dir}/gens"):
         return {d: -1 for d in dates}
-    log = (spark.read.parquet(f"{state_dir}/gens").filter(F.col("date").isin(dates) & (F.col("gen") < batch_id))
+    log = (spark.read.schema("date date, gen long").parquet(f"{state_dir}/gens").filter(F.col("date").isin(dates) & (F.col("gen") < batch_id))
                 .groupBy("date").agg(F.max("gen").alias("g")).collect())
     found = {r["date"]: r["g"] for r in log}
     return {d: found.get(d, -1) for d in dates}
