@@ -8,11 +8,11 @@ most E differences, within the first run * (E + 1) hashes. These runs are the jo
 2. Groups that share a key meet at the key's hub, its smallest group.
 3. Keys with too many groups (passages that many documents quote) are dropped, and the groups that had them look
    for longer runs instead. Alike sets share these too, so no link is lost.
-4. Groups expand into members. Hub by hub, counts of their hashes by class rule out most of them as too different;
-   the whole texts of the rest are compared.
+4. Groups expand into members, and each member is compared with its hub. Large groups of copies are settled by this.
+5. Members unlike their hub are compared with the hub's other members. A hub that is too large for one task is compared
+   block by block. Links form a forest: a pair that is known to be connected is not compared again.
 
-A hub that is still too large is compared block by block, so no task holds more than two blocks. A hub's documents
-are linked as a forest: a pair that is known to be connected is not compared again.
+Before any texts are compared, counts of their hashes by class rule out most pairs as too different.
 """
 
 from __future__ import annotations
@@ -80,16 +80,21 @@ def hopeful(counts: np.ndarray, sizes: np.ndarray, i: int, end: int, alike: Frac
     return np.flatnonzero(most * alike.denominator >= (sizes[:end] + sizes[i] - most) * alike.numerator)
 
 
-def forest(ids: list[int], found: list[np.ndarray], alike: Fraction, split: int = 0) -> list[tuple[int, int]]:
-    """Links that connect exactly what all alike pairs would connect. Only pairs across ``split`` count, if given."""
+def similar(a: np.ndarray, b: np.ndarray, alike: Fraction) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both * alike.denominator >= (len(a) + len(b) - both) * alike.numerator
+
+
+def forest(ids: list[int], found: list[np.ndarray], tied: np.ndarray, alike: Fraction, split: int = 0) -> list[tuple[int, int]]:
+    """Links that connect exactly what all alike pairs would connect. Only pairs across ``split`` count, if given.
+    The ``tied`` ones are connected already."""
     counts, sizes = np.stack([class_counts(s) for s in found]), np.array([len(s) for s in found])
-    root, links = np.arange(len(ids)), []
+    root, links = np.where(tied, tied.argmax(), np.arange(len(ids))), []
     for i in range(max(1, split), len(ids)):
         for j in hopeful(counts, sizes, i, split or i, alike):
             if root[j] == root[i]:
                 continue
-            both = len(np.intersect1d(found[i], found[j], assume_unique=True))
-            if both * alike.denominator >= (sizes[i] + sizes[j] - both) * alike.numerator:
+            if similar(found[i], found[j], alike):
                 links.append((int(ids[i]), int(ids[j])))
                 root[root == root[i]] = root[j]
     return links
@@ -123,23 +128,53 @@ def _by_cell(of, columns: dict[str, str]):
 
 
 def _compare(words: int, alike: Fraction):
-    """Links between the members (rid, block, text) of a cell."""
-    return _by_cell(lambda cell, rows, split: forest([r[0] for r in rows], [shingle_set(r[2], words) for r in rows], alike, split),
-                    {"a": "int64", "b": "int64"})
+    """Links between the members (rid, block, tied, text) of a cell."""
+
+    def compare(cell: tuple, rows: list[tuple], split: int) -> list[tuple]:
+        return forest([r[0] for r in rows], [shingle_set(r[3], words) for r in rows], np.array([r[2] for r in rows]), alike, split)
+
+    return _by_cell(compare, {"a": "int64", "b": "int64"})
 
 
 def _screen(alike: Fraction):
-    """The members (rid, block, n, counts) of a cell that may be alike to another one."""
+    """The members (rid, block, tied, n, counts) of a cell that may be alike to another one, two tied ones aside."""
 
     def screen(cell: tuple, rows: list[tuple], split: int) -> list[tuple]:
-        counts, sizes = np.stack([np.frombuffer(r[3], np.uint8) for r in rows]), np.array([r[2] for r in rows])
-        kept = set()
+        counts, sizes = np.stack([np.frombuffer(r[4], np.uint8) for r in rows]), np.array([r[3] for r in rows])
+        tied, kept = np.array([r[2] for r in rows]), set()
         for i in range(max(1, split), len(rows)):
             near = hopeful(counts, sizes, i, split or i, alike)
+            near = near[~tied[near]] if tied[i] else near
             kept.update([i, *near] if len(near) else [])
-        return [(*cell, *rows[i][:2]) for i in kept]
+        return [(*cell, *rows[i][:3]) for i in kept]
+
+    return _by_cell(screen, {"hub": "int64", "left": "int64", "right": "int64", "rid": "int64", "block": "int64", "tied": "bool"})
 
-    return _by_cell(screen, {"hub": "int64", "left": "int64", "right": "int64", "rid": "int64", "block": "int64"})
+
+def _near_hub(rows: DataFrame, prepare, close) -> DataFrame:
+    """The (hub, part, rid) of members that are ``close`` to their hub. Every part of a hub's members holds the hub too.
+
+    ``prepare`` makes what is compared from the columns after these three. A task holds one hub and one member.
+    """
+
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = None
+        for batch in batches:
+            near = []
+            for hub, part, rid, *values in batch.itertuples(index=False, name=None):
+                value = prepare(*values)
+                if rid == hub:
+                    own = value
+                elif close(own, value):
+                    near.append((hub, part, rid))
+            yield pd.DataFrame(near, columns=["hub", "part", "rid"], dtype="int64")
+
+    dealt = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("rid") != F.col("hub"))
+    return dealt.mapInPandas(apply, "hub long, part long, rid long")
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    return members.union(members.select("hub", "part", F.col("hub").alias("rid")).distinct())
 
 
 def _pick(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -172,36 +207,60 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("group", "rid"), folder, "members")
 
     hubs = members.filter("rid > group").select(F.col("group").alias("hub"), "group").distinct()
-    found = groups.select("group", "keys")
+    keys = groups.select("group", F.explode("keys").alias("key"))
     while True:
-        keys = found.select("group", F.explode("keys").alias("key"))
         shared = keys.groupBy("key").agg(F.min("group").alias("hub"), F.count("*").alias("m")).filter("m > 1")
         met = saved(keys.join(shared, "key").select("hub", "group", (F.col("m") > BLOCK).alias("hot")).distinct(),
                      folder, f"hubs-{run}")
-        crowded = met.filter("hot").select(F.col("group").alias("rid")).distinct()
+        crowded = met.filter("hot").select("group").distinct()
         if run == last or crowded.isEmpty():
             hubs = hubs.union(met.select("hub", "group"))
             break
         hubs = hubs.union(met.filter("not hot").select("hub", "group"))
         run += 1
-        found = (_pick(texts, crowded).select(F.col("rid").alias("group"), _profiles(words, alike, run)("text").alias("p"))
-                 .select("group", "p.keys").dropDuplicates(["group"]))
-
-    cells = hubs.distinct().join(members, "group").select("hub", "rid").distinct()
-    blocks = cells.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("m"))
-    cells = (cells.join(blocks.filter("m > 1"), "hub")
-             .withColumn("block", F.pmod(F.xxhash64("rid"), "blocks").cast("int"))
-             .select("hub", "rid", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                     "rid", "block"))
+        # Members of a group agree in its first prefix only, so each of them gives keys for the longer one.
+        members_of = members.join(crowded, "group").select("group", "rid")
+        keys = (_pick(texts, members_of.select("rid").distinct()).join(members_of, "rid")
+                .select("group", _profiles(words, alike, run)("text").alias("p"))
+                .select("group", F.explode("p.keys").alias("key")).distinct())
+
+    cells = saved(hubs.distinct().join(members, "group").select("hub", "rid").distinct(), folder, "cells")
     known = rows.select("rid", "n", "counts").join(members.select("rid"), "rid", "left_semi").dropDuplicates(["rid"])
-    cells = (cells.join(known, "rid").select("hub", "left", "right", "rid", "block", "n", "counts")
+    size = cells.groupBy("hub").agg(F.count("*").alias("m"))
+    parted = (cells.filter("rid != hub").join(size, "hub")
+              .select("hub", F.pmod(F.xxhash64("rid"), F.ceil(F.col("m") / BLOCK)).alias("part"), "rid"))
+    maybe = saved(_near_hub(
+        _with_hubs(parted).join(known, "rid").select("hub", "part", "rid", "n", "counts"),
+        lambda n, counts: (n, np.frombuffer(counts, np.uint8)),
+        lambda a, b: len(hopeful(np.stack([a[1], b[1]]), np.array([a[0], b[0]]), 1, 1, alike)) > 0), folder, "maybe")
+    asked = _with_hubs(maybe)
+    tied = saved(_near_hub(
+        asked.join(_pick(texts, asked.select("rid").distinct()), "rid").select("hub", "part", "rid", "text"),
+        lambda text: shingle_set(text, words), lambda a, b: similar(a, b, alike)).select("hub", "rid").distinct(), folder, "tied")
+
+    # Blocks of loose members come first; blocks of tied ones meet only these.
+    cells = (cells.join(tied.withColumn("tied", F.lit(True)), ["hub", "rid"], "left")
+             .withColumn("tied", F.col("tied").isNotNull() | (F.col("rid") == F.col("hub"))))
+    blocks = (cells.groupBy("hub").agg(F.count("*").alias("m"), F.count_if(~F.col("tied")).alias("loose"))
+              .filter("loose > 0 and m > 2")
+              .select("hub", (F.col("m") <= BLOCK).alias("small"), F.ceil(F.col("loose") / BLOCK).alias("first"),
+                      F.ceil((F.col("m") - F.col("loose")) / BLOCK).alias("rest")))
+    spread = F.xxhash64("rid")
+    block = (F.when(F.col("small"), 0).when(F.col("tied"), F.col("first") + F.pmod(spread, "rest"))
+             .otherwise(F.pmod(spread, "first")))
+    meets = F.when(F.col("small"), 1).when(F.col("tied"), F.col("first")).otherwise(F.col("first") + F.col("rest"))
+    cells = (cells.join(blocks, "hub").select("hub", "rid", "tied", block.alias("block"),
+                                              F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)).alias("other"))
+             .select("hub", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                     "rid", "block", "tied"))
+    cells = (cells.join(known, "rid").select("hub", "left", "right", "rid", "block", "tied", "n", "counts")
              .repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right"))
-    cells = saved(cells.mapInPandas(_screen(alike), "hub long, left long, right long, rid long, block long"), folder, "cells")
+    cells = saved(cells.mapInPandas(_screen(alike), "hub long, left long, right long, rid long, block long, tied boolean"),
+                  folder, "loose")
     compared = (cells.join(_pick(texts, cells.select("rid").distinct()), "rid")
-                .select("hub", "left", "right", "rid", "block", "text")
+                .select("hub", "left", "right", "rid", "block", "tied", "text")
                 .repartition("hub", "left", "right").sortWithinPartitions("hub", "left", "right"))
-    links = compared.mapInPandas(_compare(words, alike), "a long, b long")
+    links = compared.mapInPandas(_compare(words, alike), "a long, b long").union(tied)
 
     roots = connected_components(links).withColumnRenamed("node", "rid")
     merged = (sets.join(roots, "rid", "left")

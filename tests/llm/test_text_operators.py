@@ -110,8 +110,8 @@ def test_line_dedup_keeps_first_occurrences(docs, texts):
     assert found[7]["text"] == "" and found[7]["row"] == "x"
 
 
-@pytest.mark.parametrize("words,alike", [(3, Fraction(9, 10)), (5, Fraction(8, 10))])
-def test_near_duplicates_equal_all_pairs(docs, texts, words, alike):
+def all_pairs(texts, words, alike):
+    """Each text's shingle set, and the smallest id that links reach."""
     sets = {}
     for i, text in texts.items():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -122,11 +122,33 @@ def test_near_duplicates_equal_all_pairs(docs, texts, words, alike):
             if sets[i] and len(sets[i] & sets[j]) >= alike * len(sets[i] | sets[j]):
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = {k: new if r == old else r for k, r in root.items()}
+    return sets, root
+
+
+@pytest.mark.parametrize("words,alike", [(3, Fraction(9, 10)), (5, Fraction(8, 10))])
+def test_near_duplicates_equal_all_pairs(docs, texts, words, alike):
+    sets, root = all_pairs(texts, words, alike)
     found = by_id(near_duplicates.near_duplicates(docs, words=words, alike=alike))
     assert {i: r["component_id"] for i, r in found.items()} == root
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("words,alike", [(3, Fraction(9, 10)), (5, Fraction(8, 10))])
+def test_crowded_groups_lose_no_link(spark, monkeypatch, words, alike):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    draw, texts = np.random.default_rng(8), {}
+    base = [f"w{x}" for x in draw.integers(0, 5000, 300)]
+    for i in range(80):
+        own = list(base)
+        for at in draw.integers(0, 300, i % 16):
+            own[at] = f"changed{i}-{at}"
+        texts[i] = " ".join(own)
+    _, root = all_pairs(texts, words, alike)
+    assert 1 < len(set(root.values())) < 80
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=words, alike=alike))
+    assert {i: r["component_id"] for i, r in found.items()} == root
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 4 == 3 else "abc"[i % 4]) for i in range(4000)] + [(4000, None, "d")]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
