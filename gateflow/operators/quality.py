@@ -1,8 +1,8 @@
-"""Delivery audits over raw taps and approximate rider counts."""
+"""Delivery audits over raw taps, approximate rider counts and trips between stations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
@@ -61,8 +61,50 @@ def line_share(valid: DataFrame) -> DataFrame:
     label, or a label differing only in case or spaces, points at gate configuration faults.
     The per-station total is a window over the aggregated rows (a few labels per station).
     """
-    from pyspark.sql import Window
     per = valid.groupBy("stationID", "lineID").agg(F.count(F.lit(1)).alias("taps"))
     total = F.sum("taps").over(Window.partitionBy("stationID"))
     return per.select("stationID", "lineID", F.col("taps").cast("long"),
                       (F.col("taps") / total).cast("double").alias("share"))
+
+
+def trip_counts(valid: DataFrame, cfg: FlowConfig) -> DataFrame:
+    """Trips per origin, destination and hour of entry: a card's entry directly followed by an exit.
+
+    At equal times exits come before entries, then the lower station. Repeated taps count once. Taps are
+    dealt out by card a single time, for both the removal of repeats and the ordering.
+    """
+    taps = (valid.filter(F.col("userID").isNotNull()).select("userID", "time", "status", "stationID")
+                 .repartition("userID").distinct())
+    entry = F.col("status") == cfg.entry_status
+    by_card = Window.partitionBy("userID").orderBy("time", entry, "stationID")
+    following = F.lead(F.struct("status", "stationID")).over(by_card)
+    return (taps.withColumn("next", following).filter(entry & (F.col("next.status") == cfg.exit_status))
+                .groupBy(F.col("stationID").alias("origin"), F.col("next.stationID").alias("destination"),
+                         F.date_trunc("hour", "time").cast("timestamp_ntz").alias("startTime"))
+                .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def lateness_profile(valid: DataFrame, cfg: FlowConfig) -> DataFrame:
+    """Per arrival date: valid taps, those later than ``late_after_seconds``, and exact lateness quantiles.
+
+    Quantiles are occurring values in whole seconds, read from a histogram of seconds per date, so no task
+    holds or sorts a date's taps.
+    """
+    lateness = F.expr("CAST(CAST(received_at - time AS INTERVAL SECOND) AS DECIMAL(18, 6))")
+    seconds = (valid.filter(F.col("received_at").isNotNull())
+                    .select(F.to_date("received_at").alias("arrival_date"), lateness.alias("lateness"))
+                    .groupBy("arrival_date", F.floor("lateness").cast("long").alias("seconds"))
+                    .agg(F.count(F.lit(1)).alias("taps"), F.count_if(F.col("lateness") > cfg.late_after_seconds).alias("late")))
+    date = Window.partitionBy("arrival_date")
+    ranked = (seconds.withColumn("up_to", F.sum("taps").over(date.orderBy("seconds")))
+                     .withColumn("total", F.sum("taps").over(date)))
+
+    def least_covering(permille: int):
+        return F.min(F.when(F.col("up_to") * 1000 >= F.col("total") * permille, F.col("seconds")))
+
+    return ranked.groupBy("arrival_date").agg(
+        F.sum("taps").alias("valid_taps"), F.sum("late").alias("late_taps"),
+        (F.sum("late") / F.sum("taps")).alias("late_share"),
+        least_covering(500).alias("seconds_p50"), least_covering(900).alias("seconds_p90"),
+        least_covering(990).alias("seconds_p99"), least_covering(999).alias("seconds_p999"),
+        F.max("seconds").alias("seconds_max"))

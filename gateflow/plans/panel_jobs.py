@@ -12,6 +12,7 @@ from gateflow.operators import buckets
 from gateflow.operators.baseline import slot_mean_forecast
 from gateflow.operators.lanes import with_position
 from gateflow.operators.panel import PANEL_COLUMNS
+from gateflow.operators.quality import lateness_profile, trip_counts
 from gateflow.plans.common import Inputs
 from gateflow.sources.io import run_dir
 from gateflow.sources.panel_store import PANEL_SCHEMA
@@ -176,3 +177,13 @@ def station_line_share(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEF
     """Taps per station and reported line label, with the label's share of the station's taps."""
     from gateflow.operators.quality import line_share
     return line_share(Inputs(spark, data_dir, cfg).valid)
+
+
+def od_flows(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Trips per origin station, destination station and hour, for flow maps and transfer load."""
+    return trip_counts(Inputs(spark, data_dir, cfg).valid, cfg)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Share of late taps and lateness quantiles per arrival date, to size the lateness bound of the streams."""
+    return lateness_profile(Inputs(spark, data_dir, cfg).valid, cfg)

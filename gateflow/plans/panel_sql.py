@@ -221,3 +221,25 @@ SELECT stationID, lineID, count(*)::BIGINT AS taps,
        (count(*) / sum(count(*)) OVER (PARTITION BY stationID))::DOUBLE AS share
 FROM ({VALID_TAPS_SQL}) v GROUP BY stationID, lineID
 """
+
+OD_FLOWS_SQL = f"""
+WITH taps_once AS (SELECT DISTINCT userID, time, status, stationID FROM ({VALID_TAPS_SQL}) v WHERE userID IS NOT NULL),
+paired AS (
+  SELECT *, lead(status) OVER w AS next_status, lead(stationID) OVER w AS next_station
+  FROM taps_once WINDOW w AS (PARTITION BY userID ORDER BY time, status, stationID))
+SELECT stationID AS origin, next_station AS destination, date_trunc('hour', time)::TIMESTAMP AS startTime,
+       count(*)::BIGINT AS trips
+FROM paired WHERE status = 1 AND next_status = 0 GROUP BY ALL
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH lateness AS (
+  SELECT received_at::DATE AS arrival_date, epoch_us(received_at) - epoch_us(time) AS us
+  FROM ({VALID_TAPS_SQL}) v WHERE received_at IS NOT NULL),
+whole AS (SELECT *, ((us - ((us % 1000000) + 1000000) % 1000000) // 1000000)::BIGINT AS s FROM lateness)
+SELECT arrival_date, count(*)::BIGINT AS valid_taps, (count(*) FILTER (us > 7200000000))::BIGINT AS late_taps,
+       (count(*) FILTER (us > 7200000000) / count(*))::DOUBLE AS late_share,
+       quantile_disc(s, 0.5) AS seconds_p50, quantile_disc(s, 0.9) AS seconds_p90,
+       quantile_disc(s, 0.99) AS seconds_p99, quantile_disc(s, 0.999) AS seconds_p999, max(s) AS seconds_max
+FROM whole GROUP BY arrival_date
+"""

@@ -21,6 +21,8 @@ CASES = [
     (panel_jobs.forecast_template_rows, panel_sql.FORECAST_TEMPLATE_ROWS_SQL),
     (panel_jobs.calendar_summary, panel_sql.CALENDAR_SUMMARY_SQL),
     (panel_jobs.station_line_share, panel_sql.STATION_LINE_SHARE_SQL),
+    (panel_jobs.od_flows, panel_sql.OD_FLOWS_SQL),
+    (panel_jobs.late_arrival_profile, panel_sql.LATE_ARRIVAL_PROFILE_SQL),
     (panel_jobs.slot_mean_baseline_forecast, panel_sql.SLOT_MEAN_BASELINE_FORECAST_SQL),
     (window_jobs.source_day_shifts, lane_sql.SOURCE_DAY_SHIFTS_SQL),
     (window_jobs.source_day_trailing_means, lane_sql.SOURCE_DAY_TRAILING_MEANS_SQL),
@@ -53,7 +55,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "build_tap_panel", "ingest_taps", "tap_quality_report", "bucket_distinct_counts", "bucket_minute_stats",
     "station_day_completeness", "panel_tap_reconciliation", "calendar_summary", "forecast_template_rows",
     "slot_mean_baseline_forecast", "blend_baseline_forecasts", "road_map_edges", "road_map_audit",
-    "station_vector_columns", "neighbour_history_stats", "station_line_share"}]
+    "station_vector_columns", "neighbour_history_stats", "station_line_share", "od_flows",
+    "late_arrival_profile"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
