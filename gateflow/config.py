@@ -33,7 +33,7 @@ class FlowConfig:
     # Streaming: taps arriving later than this many seconds after they happened are late.
     late_after_seconds: int = 2 * 3600
     # Boosted trees (squared loss on the square-root label).
-    learning_rate: float = 0.03
+    learning_rate: float = 0.3
     max_depth: int = 6
     min_rows_per_leaf: int = 20
     max_bins: int = 255

@@ -6,15 +6,17 @@ a categorical feature; NULL features are replaced by a sentinel far below any re
 so "missing" stays distinct from every observed value (skews and embeddings can be
 negative, so -1 would not do).
 
-Tuning trains once with the round cap and reads the validation error after every round
-from ``evaluateEachIteration``; the kept round count follows the patience rule: stop at the
-first round after which ``patience`` rounds bring no improvement, keep the best round.
+Tuning measures the validation error in counts after every round and keeps the best round once
+``patience`` rounds have passed without gain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -67,8 +69,7 @@ def regressor(cfg: FlowConfig, frac: float, rounds: int) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="y", predictionCol="p", lossType="squared",
                         maxIter=rounds, stepSize=cfg.learning_rate, maxDepth=cfg.max_depth,
                         minInstancesPerNode=cfg.min_rows_per_leaf, maxBins=cfg.max_bins,
-                        subsamplingRate=frac, featureSubsetStrategy=str(frac), seed=cfg.seed,
-                        cacheNodeIds=True, checkpointInterval=10)
+                        subsamplingRate=frac, featureSubsetStrategy=str(frac), seed=cfg.seed)
 
 
 def pipeline(features: list[str], cfg: FlowConfig, frac: float, rounds: int) -> Pipeline:
@@ -99,29 +100,44 @@ def to_count(p: Column) -> Column:
 @dataclass
 class Tuned:
     best_rounds: int
+    #: Validation error in counts after every round, up to the one at which patience ended.
     curve: list[float]
-    valid_mae: float | None
 
 
-def tune(train: DataFrame, valid: DataFrame, features: list[str], label: str, cfg: FlowConfig,
-         frac: float) -> Tuned:
-    """Fit with the round cap on training rows and pick the round count on validation rows."""
-    model = pipeline(features, cfg, frac, cfg.max_rounds).fit(train)
+def error_curve(model: PipelineModel, rows: DataFrame) -> list[float]:
+    """Mean absolute error in counts on ``rows`` after every boosting round of a fitted model."""
     gbt = model.stages[-1]
-    valid_t = PipelineModel(stages=model.stages[:-1]).transform(valid)
-    if valid_t.isEmpty():
-        return Tuned(cfg.max_rounds, [], None)
-    curve = list(gbt.evaluateEachIteration(valid_t, "absolute"))
-    best = patience_rounds(curve, cfg.patience)
-    scorer = model if best == len(curve) else pipeline(features, cfg, frac, best).fit(train)
-    mae = mean_abs_error(scorer.transform(valid), label)
-    return Tuned(best, curve, mae)
-
-
-def mean_abs_error(scored: DataFrame, label: str) -> float | None:
-    """MAE in counts of a scored frame (``p`` on the square-root scale, ``y`` its label)."""
-    row = scored.agg(F.avg(F.abs(to_count(F.col("p")) - F.col("y") * F.col("y"))).alias("m")).first()
-    return None if row is None else row["m"]
+    weights = np.array(gbt.treeWeights)
+    scored = PipelineModel(stages=model.stages[:-1]).transform(rows).select("features", "y")
+    for i, tree in enumerate(gbt.trees):
+        scored = tree.setPredictionCol(f"tree_{i}").transform(scored)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            p = np.cumsum(np.stack(batch["trees"]) * weights, axis=1)
+            counts = batch["y"].to_numpy()[:, None] ** 2
+            yield pd.DataFrame({"n": [len(batch)], "errors": [np.abs(np.sign(p) * p * p - counts).sum(axis=0)]})
+
+    trees = F.array(*[f"tree_{i}" for i in range(len(weights))]).alias("trees")
+    sums = scored.select("y", trees).mapInPandas(summed, "n long, errors array<double>")
+    means = (sums.select("n", F.posexplode("errors").alias("round", "error")).groupBy("round")
+             .agg((F.sum("error") / F.sum("n")).alias("mae")))
+    return [r["mae"] for r in means.orderBy("round").collect()]
+
+
+def tune(train: DataFrame, valid: DataFrame, features: list[str], cfg: FlowConfig, frac: float) -> Tuned:
+    """Boost on training rows until ``patience`` rounds bring no gain on validation rows, or to the round limit.
+
+    MLlib cannot continue a fit, so one that ends too early is repeated with twice the rounds; its first trees
+    come out the same, as they share their seeds.
+    """
+    rounds = min(cfg.max_rounds, cfg.patience + max(1, cfg.patience // 4))
+    while True:
+        curve = error_curve(pipeline(features, cfg, frac, rounds).fit(train), valid)
+        best = patience_rounds(curve, cfg.patience)
+        if best + cfg.patience <= rounds or rounds == cfg.max_rounds:
+            return Tuned(best, curve[:best + cfg.patience])
+        rounds = min(cfg.max_rounds, 2 * rounds)
 
 
 def refit(rows: DataFrame, features: list[str], cfg: FlowConfig, frac: float, rounds: int) -> PipelineModel:

@@ -63,7 +63,7 @@ class ForecastRun:
         split = lane_ops.split_label("date", self.day)
         rows = ft.withColumn("split", split)
         drop = lane_ops.dropped_weekdays(view, label, self.day, self.cfg)
-        labelled = rows.filter((F.col("split") != "test") & F.col(label).isNotNull())
+        labelled = rows.filter((F.col("date") < F.lit(self.day)) & F.col(label).isNotNull())
         train = labelled.filter(F.col("split") == "train")
         if drop:
             train = train.filter(~iso_weekday("date").isin(drop))
@@ -90,14 +90,16 @@ class ForecastRun:
         train, valid, _ = self.split_rows(view, label)
         train_p = mdl.prepare(train, feats, label).cache()
         valid_p = mdl.prepare(valid, feats, label).cache()
-        tuned = mdl.tune(train_p, valid_p, feats, label, self.cfg, frac)
+        tuned = mdl.tune(train_p, valid_p, feats, self.cfg, frac)
         rounds = tuned.best_rounds + self.cfg.extra_rounds
-        final = mdl.refit(train_p.unionByName(valid_p), feats, self.cfg, frac, rounds)
+        known = train_p.unionByName(valid_p)
+        final = mdl.refit(known, feats, self.cfg, frac, rounds)
         final.write().overwrite().save(self.model_path(view, label))
         report = {"view": view, "label": label, "features": len(feats),
                   "train_rows": train_p.count(), "valid_rows": valid_p.count(),
                   "best_rounds": tuned.best_rounds, "refit_rounds": rounds,
-                  "valid_mae": tuned.valid_mae, "curve": tuned.curve}
+                  "valid_mae": tuned.curve[tuned.best_rounds - 1], "tune": tuned.curve,
+                  "refit": mdl.error_curve(final, known)}
         train_p.unpersist()
         valid_p.unpersist()
         write_text(self.spark, self.model_path(view, label) + "/_REPORT", json.dumps(report))
@@ -126,18 +128,24 @@ class ForecastRun:
                           clean_forecast(F.col("inNums")).alias("inNums"),
                           clean_forecast(F.col("outNums")).alias("outNums"))
 
-    def ensemble(self, retrain: bool = True) -> DataFrame:
-        """Blend of the two cleaned views; damped late in the month; left unrounded."""
+    def both_views(self, retrain: bool = True) -> DataFrame:
+        """Cleaned forecasts of the weekly (``w_in``, ``w_out``) and daily (``d_in``, ``d_out``) views side by side."""
         if retrain:
             self.train_all()
-        w = self.predict("weekly", retrain).select("stationID", "startTime", "endTime",
-                                                   F.col("inNums").alias("w_in"), F.col("outNums").alias("w_out"))
-        d = self.predict("daily", retrain).select("stationID", "startTime",
-                                                  F.col("inNums").alias("d_in"), F.col("outNums").alias("d_out"))
-        both = w.join(d, ["stationID", "startTime"], "left")
-        return both.select("stationID", "startTime", "endTime",
-                           blend(F.col("w_in"), F.coalesce(F.col("d_in"), F.lit(0)), self.day, self.cfg).alias("inNums"),
-                           blend(F.col("w_out"), F.coalesce(F.col("d_out"), F.lit(0)), self.day, self.cfg).alias("outNums"))
+        w = self.predict("weekly", retrain=False).withColumnsRenamed({"inNums": "w_in", "outNums": "w_out"})
+        d = self.predict("daily", retrain=False).withColumnsRenamed({"inNums": "d_in", "outNums": "d_out"})
+        return w.join(d.drop("endTime"), ["stationID", "startTime"], "left").fillna(0, ["d_in", "d_out"])
+
+    def ensemble(self, retrain: bool = True) -> DataFrame:
+        """Blend of the two cleaned views; damped late in the month; left unrounded."""
+        return self.both_views(retrain).select(
+            "stationID", "startTime", "endTime",
+            blend(F.col("w_in"), F.col("d_in"), self.day, self.cfg).alias("inNums"),
+            blend(F.col("w_out"), F.col("d_out"), self.day, self.cfg).alias("outNums"))
+
+    def finished(self) -> bool:
+        """Whether all four models are saved."""
+        return all(read_text(self.spark, self.model_path(v, lab) + "/_REPORT") for v in VIEWS for lab in LABELS)
 
     def train_all(self, views=VIEWS) -> list[dict]:
         """Train every (view, label) model. Jobs of the four fits run from parallel threads: each
@@ -151,3 +159,32 @@ class ForecastRun:
 
     def reports(self) -> list[dict]:
         return self.train_all()
+
+
+class Replay(ForecastRun):
+    """Forecasts of past dates ``days`` from the feature tables of ``base``, whose rows only know earlier dates.
+
+    The models learn from dates before the first of ``days`` and score all of them.
+    """
+
+    def __init__(self, base: ForecastRun, days: list[dt.date]):
+        template = (base.panel.filter(F.col("date").isin(days) & F.col("stationID").isin(base.cfg.stations))
+                    .select("stationID", "startTime", "endTime"))
+        super().__init__(base.spark, base.panel, base.edges, base.vectors, template, min(days), base.cfg,
+                         f"{base.path}/replay/{min(days)}")
+        self.base, self.days = base, days
+
+    def features(self, view: str) -> DataFrame:
+        return self.base.features(view)
+
+    def test_rows(self, view: str) -> DataFrame:
+        return self.features(view).filter(F.col("date").isin(self.days))
+
+    def ensemble(self, retrain: bool = True) -> DataFrame:
+        """As for a forecast day, with each date's own blend weight and damping."""
+        def blended(weekly: str, daily: str):
+            return F.coalesce(*[F.when(F.to_date("startTime") == F.lit(d), blend(F.col(weekly), F.col(daily), d, self.cfg))
+                                for d in self.days])
+        return self.both_views(retrain).select("stationID", "startTime", "endTime",
+                                               blended("w_in", "d_in").alias("inNums"),
+                                               blended("w_out", "d_out").alias("outNums"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,18 @@ from pyspark.sql import types as T
 
 from gateflow.config import DEFAULT, FlowConfig
 from gateflow.operators import model as mdl
-from gateflow.plans.forecast import LABELS, VIEWS, ForecastRun
+from gateflow.operators.baseline import slot_mean_forecast
+from gateflow.plans.forecast import LABELS, ForecastRun, Replay
 from gateflow.plans.lane_jobs import LaneInputs
 from gateflow.sources.io import fingerprint, work_dir
 
-# Scheduled runs cap boosting at 25 rounds (each MLlib tree is a series of Spark jobs); the
-# patience rule and the 30 extra refit rounds apply unchanged. Pass a FlowConfig to change it.
-JOB_CONFIG = DEFAULT.with_(max_rounds=25)
-
 FORECAST_SCHEMA = T.StructType([
     T.StructField("stationID", T.IntegerType()), T.StructField("startTime", T.TimestampNTZType()),
     T.StructField("endTime", T.TimestampNTZType()), T.StructField("inNums", T.DoubleType()),
     T.StructField("outNums", T.DoubleType())])
 
 
-def forecast_run(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> ForecastRun:
+def forecast_run(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> ForecastRun:
     """The run of ``data_dir`` under the work folder, keyed by its input files and settings."""
     inp = LaneInputs(spark, data_dir, cfg)
     names = ["taps", "road_map", "station_vectors", "submit_template"]
@@ -34,17 +32,17 @@ def forecast_run(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFI
                        inp.forecast_day, cfg, f"{work_dir(spark)}/forecast/{fp}")
 
 
-def weekly_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
+def weekly_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Week-over-week boosted-tree forecast of every template row (whole counts)."""
     return forecast_run(spark, data_dir, cfg).predict("weekly")
 
 
-def daily_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
+def daily_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Day-over-day boosted-tree forecast of every template row (whole counts)."""
     return forecast_run(spark, data_dir, cfg).predict("daily")
 
 
-def ensemble_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
+def ensemble_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Taps to the final blended forecast, written as a UTF-8 CSV folder under a per-run name."""
     run = forecast_run(spark, data_dir, cfg)
     out = run.ensemble()
@@ -57,16 +55,18 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_
             .csv(path))
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
-    """Rescore the forecast day with the four saved models of a finished run, without training."""
+def score_with_saved_models(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Rescore the forecast day with the four saved models of a finished run, without training.
+
+    If these inputs and settings have no finished run yet, ``ensemble_forecast`` makes it first.
+    """
     run = forecast_run(spark, data_dir, cfg)
-    for v in VIEWS:
-        for lab in LABELS:
-            run.train(v, lab)
+    if not run.finished():
+        ensemble_forecast(spark, data_dir, cfg)
     return run.ensemble(retrain=False)
 
 
-def model_validation_report(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
+def model_validation_report(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Feature count, rows, chosen rounds and validation error of the four models."""
     rows = forecast_run(spark, data_dir, cfg).reports()
     schema = T.StructType([
@@ -79,19 +79,28 @@ def model_validation_report(spark: SparkSession, data_dir: str, cfg: FlowConfig
           r["refit_rounds"], r["valid_mae"]) for r in rows], schema)
 
 
-def tune_boosting_rounds(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
-    """Validation error (square-root scale) after every boosting round, per view and label."""
+def tune_boosting_rounds(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Validation error in counts after every boosting round, per view and label, with the kept round marked."""
     rows = forecast_run(spark, data_dir, cfg).reports()
     schema = T.StructType([
         T.StructField("view", T.StringType()), T.StructField("label", T.StringType()),
         T.StructField("round", T.IntegerType()), T.StructField("valid_error", T.DoubleType()),
         T.StructField("kept", T.BooleanType())])
     data = [(r["view"], r["label"], i + 1, float(v), i + 1 == r["best_rounds"])
-            for r in rows for i, v in enumerate(r["curve"])]
+            for r in rows for i, v in enumerate(r["tune"])]
     return spark.createDataFrame(data, schema)
 
 
-def assemble_training_matrix(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG,
+def boosting_error_curves(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Error in counts after every round: 'tune' on the validation day, 'refit' on the final model's own rows."""
+    data = [(r["view"], r["label"], phase, i + 1, rows, float(mae))
+            for r in forecast_run(spark, data_dir, cfg).reports()
+            for phase, rows in (("tune", r["valid_rows"]), ("refit", r["train_rows"] + r["valid_rows"]))
+            for i, mae in enumerate(r[phase])]
+    return spark.createDataFrame(data, "view string, label string, phase string, round int, rows long, mae double")
+
+
+def assemble_training_matrix(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT,
                              view: str = "weekly") -> DataFrame:
     """The view's training rows as model input: indexed station, feature subset, sentinel for missing."""
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -114,7 +123,7 @@ def assemble_training_matrix(spark: SparkSession, data_dir: str, cfg: FlowConfig
     return out
 
 
-def forecast_day_feature_rows(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG) -> DataFrame:
+def forecast_day_feature_rows(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """The forecast day's feature rows of both views in one table (daily rows lack vectors)."""
     run = forecast_run(spark, data_dir, cfg)
     w = run.test_rows("weekly")
@@ -122,39 +131,30 @@ def forecast_day_feature_rows(spark: SparkSession, data_dir: str, cfg: FlowConfi
     return w.unionByName(d, allowMissingColumns=True).drop("lane", "ordinal")
 
 
-def ensemble_backtest(spark: SparkSession, data_dir: str, cfg: FlowConfig = JOB_CONFIG, days: int = 2) -> DataFrame:
-    """Replay the learned ensemble for each of the last ``days`` history dates and score it.
+def ensemble_backtest(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT, days: int = 7,
+                      refit_every: int = 7) -> DataFrame:
+    """Replay the learned ensemble on the last ``days`` dates of the forecast day's daily lane and score it.
 
-    Each replay forecasts one past date D from dates before D only (its own lanes, models and
-    features under the run folder) for every kept station and slot of D. Per date and
-    direction: rows, the ensemble's mean absolute error, the same-weekday slot-mean baseline's
-    error on the same rows, and actual and forecast totals.
+    The lane holds dates like the forecast day: working days, or all dates for a weekend day. Every date is forecast
+    from features of earlier dates, by models that are fitted anew every ``refit_every`` dates and never see the
+    dates they score. Per date and direction: rows, the ensemble's mean absolute error, that of the same-weekday
+    slot-mean baseline on the same rows, and actual and forecast totals.
     """
-    from gateflow.functions.calendar import excluded_date_filter
-    from gateflow.operators.baseline import slot_mean_forecast
     base = forecast_run(spark, data_dir, cfg)
-    panel = base.panel
-    cand = (panel.select("date").distinct().filter(~excluded_date_filter("date", cfg))
-            .filter(F.col("date") < F.lit(base.day)))
+    lane = base.lanes().filter((F.col("view") == "daily") & (F.col("ordinal") > 0) & (F.col("date") < F.lit(base.day)))
     # A handful of dates reach the Spark driver: the backtest days.
-    chosen = [r["date"] for r in cand.orderBy(F.col("date").desc()).limit(days).collect()]
-    parts = []
-    for d in sorted(chosen):
-        actual = panel.filter(F.col("date") == F.lit(d)).select("stationID", "startTime", "endTime", "inNums", "outNums")
-        keys = actual.select("stationID", "startTime", "endTime")
-        run = ForecastRun(spark, panel, base.edges, base.vectors, keys, d, cfg, f"{base.path}/backtest/{d.isoformat()}")
-        ens = run.ensemble().select("stationID", "startTime", F.col("inNums").alias("f_in"), F.col("outNums").alias("f_out"))
-        bl = slot_mean_forecast(panel, keys, cfg, d).select("stationID", "startTime", "in_mean", "out_mean")
-        scored = actual.join(ens, ["stationID", "startTime"], "left").join(bl, ["stationID", "startTime"], "left")
-        for dname, lab, f, b in (("in", "inNums", "f_in", "in_mean"), ("out", "outNums", "f_out", "out_mean")):
-            parts.append(scored.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.avg(F.abs(F.col(lab) - F.coalesce(F.col(f), F.lit(0.0)))).alias("mae"),
-                F.avg(F.abs(F.col(lab) - F.coalesce(F.col(b), F.lit(0.0)))).alias("baseline_mae"),
-                F.sum(lab).cast("long").alias("actual_total"),
-                F.sum(F.coalesce(F.col(f), F.lit(0.0))).alias("forecast_total"))
-                .select(F.lit(d).alias("date"), F.lit(dname).alias("direction"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chosen = sorted(r["date"] for r in lane.orderBy(F.col("date").desc()).limit(days).collect())
+    forecasts = [Replay(base, chosen[i:i + refit_every]).ensemble() for i in range(0, len(chosen), refit_every)]
+    baselines = [slot_mean_forecast(base.panel, base.panel.filter(F.col("date") == F.lit(d))
+                                    .select("stationID", "startTime", "endTime"), cfg, d)
+                 .select("stationID", "startTime", "in_mean", "out_mean") for d in chosen]
+    scored = (base.panel.select("date", "stationID", "startTime", F.col("inNums").alias("in"), F.col("outNums").alias("out"))
+              .join(reduce(DataFrame.unionByName, forecasts), ["stationID", "startTime"])
+              .join(reduce(DataFrame.unionByName, baselines), ["stationID", "startTime"], "left"))
+    sides = F.explode(F.array(*[
+        F.struct(F.lit(side).alias("direction"), F.col(side).alias("actual"), F.col(f"{side}Nums").alias("forecast"),
+                 F.coalesce(f"{side}_mean", F.lit(0.0)).alias("baseline")) for side in ("in", "out")]))
+    return (scored.select("date", sides.alias("s")).select("date", "s.*").groupBy("date", "direction")
+            .agg(F.count("*").alias("rows"), F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
+                 F.avg(F.abs(F.col("actual") - F.col("baseline"))).alias("baseline_mae"),
+                 F.sum("actual").cast("long").alias("actual_total"), F.sum("forecast").alias("forecast_total")))

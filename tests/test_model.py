@@ -5,12 +5,15 @@ import datetime as dt
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
+from gateflow.operators import model as mdl
 from gateflow.operators.model import patience_rounds
 from gateflow.operators.panel import PANEL_COLUMNS
-from gateflow.plans.forecast import ForecastRun
+from gateflow.plans.forecast import ForecastRun, Replay
 
 
 def small_panel(spark, stations=4, days=16):
@@ -34,18 +37,20 @@ def small_panel(spark, stations=4, days=16):
     return spark.createDataFrame(rows)
 
 
-def test_forecast_rows_save_and_reload(spark):
-    cfg = FlowConfig(n_stations=5, excluded_stations=(4,), bucket_minutes=60, max_rounds=4, patience=2,
-                     extra_rounds=1, min_rows_per_leaf=2)
-    panel = small_panel(spark)
+def small_run(spark, panel, **settings):
+    cfg = FlowConfig(n_stations=5, excluded_stations=(4,), bucket_minutes=60, extra_rounds=1, min_rows_per_leaf=2, **settings)
     day = dt.date(2031, 3, 17)
     template = spark.createDataFrame(
         [Row(stationID=s, startTime=dt.datetime.combine(day, dt.time(h)),
              endTime=dt.datetime.combine(day, dt.time(h)) + dt.timedelta(hours=1)) for s in range(5) for h in range(24)],
         "stationID int, startTime timestamp_ntz, endTime timestamp_ntz")
     edges = spark.createDataFrame([(0, 1), (1, 0), (1, 2), (2, 1), (2, 3), (3, 2), (3, 4)], "src int, dst int")
-    path = tempfile.mkdtemp(prefix="model-test-") + "/run"
-    run = ForecastRun(spark, panel, edges, None, template, day, cfg, path)
+    vectors = spark.createDataFrame([(s, [float(s)] * 8) for s in range(5)], "stationID int, vector array<float>")
+    return ForecastRun(spark, panel, edges, vectors, template, day, cfg, tempfile.mkdtemp(prefix="model-test-") + "/run")
+
+
+def test_forecast_rows_save_and_reload(spark):
+    run = small_run(spark, small_panel(spark), max_rounds=4, patience=2)
     first = run.predict("daily").toPandas().sort_values(["stationID", "startTime"]).reset_index(drop=True)
     again = run.predict("daily", retrain=False).toPandas().sort_values(["stationID", "startTime"]).reset_index(drop=True)
     assert len(first) == 5 * 24
@@ -61,3 +66,39 @@ def test_patience_rule():
     assert patience_rounds([5, 4, 3, 3.5, 3.6, 3.7, 2.0], 3) == 3
     assert patience_rounds([5, 4, 3, 3.5, 2.0], 3) == 5
     assert patience_rounds([1.0], 100) == 1
+
+
+def test_boosting_stops_before_the_round_limit(spark):
+    run = small_run(spark, small_panel(spark), max_rounds=1000, patience=3, learning_rate=0.9)
+    rep = run.train("daily", "inNums")
+    assert len(rep["tune"]) == rep["best_rounds"] + 3 < 1000
+    assert rep["valid_mae"] == min(rep["tune"]) == rep["tune"][rep["best_rounds"] - 1]
+    assert len(rep["refit"]) == rep["refit_rounds"] == rep["best_rounds"] + 1
+
+
+def test_error_curve_ends_at_the_error_of_the_whole_model(spark):
+    run = small_run(spark, small_panel(spark))
+    features = mdl.model_features("daily", "inNums", run.cfg)
+    train, valid, _ = run.split_rows("daily", "inNums")
+    train, valid = (mdl.prepare(rows, features, "inNums").cache() for rows in (train, valid))
+    curves = []
+    for rounds in (3, 6):
+        model = mdl.refit(train, features, run.cfg, 0.9, rounds)
+        scored = model.transform(valid).select("p", "y").collect()
+        curves.append(mdl.error_curve(model, valid))
+        whole = sum(abs(math.copysign(r.p ** 2, r.p) - r.y ** 2) for r in scored) / len(scored)
+        assert len(curves[-1]) == rounds and curves[-1][-1] == pytest.approx(whole)
+    assert curves[1][:3] == pytest.approx(curves[0])
+
+
+def test_replayed_dates_do_not_see_later_counts(spark):
+    days = [dt.date(2031, 3, 13), dt.date(2031, 3, 14)]
+    panel = small_panel(spark)
+    later = panel.withColumn("inNums", F.when(F.col("date") >= F.lit(days[-1]), F.col("inNums") + 50).otherwise(F.col("inNums")))
+    results = []
+    for p in (panel, later):
+        base = small_run(spark, p, max_rounds=3, patience=2)
+        out = Replay(base, days).ensemble().toPandas().sort_values(["stationID", "startTime"]).reset_index(drop=True)
+        assert len(out) == 2 * 4 * 24 and out["inNums"].sum() > 0
+        results.append(out)
+    assert results[0].equals(results[1])
