@@ -2,8 +2,8 @@
 
 Lines are normalised (lower case, digits and white space as one space) and hashed. For every host, the documents
 that hold a line are counted; a line above the limits is boilerplate and is removed, and a document that loses most
-of its words this way is rejected. Copies of a document must not turn its lines into boilerplate, so documents count
-by the least hash among their other lines, which exact and near copies share.
+of its words this way is rejected. Copies of a document must not turn its lines into boilerplate, so each distinct text
+counts once. Texts that differ at all count each: pages of one template are often near copies of each other.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from gateflow.sources.io import run_dir, table_path
 
 WINDOW = 8
 MIN_WORDS = 20
-#: A line is boilerplate if more than this many documents of its host hold it, and more than this share of them.
+#: A line is boilerplate if more than this many distinct texts of its host hold it, and more than this share of its documents.
 LINE_DOCS, LINE_SHARE = 10, 0.01
 #: A document is depleted if boilerplate leaves fewer than MIN_WORDS words, or less than this share of them.
 LEAST_LEFT = 0.3
@@ -72,10 +72,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                              F.col(host_col).alias("host"), F.xxhash64(text_col).alias("text_hash"),
                              counted.alias("counted"), *(c.alias(k) for k, c in _measures(F.coalesce(F.col(text_col), F.lit(""))).items())), folder, "measures")
 
-    least = F.slice(F.array_sort(F.array_distinct("lines.line")), 1, 2)
-    held = (rows.select("host", least.alias("least"), F.explode(F.array_distinct("lines.line")).alias("line"))
-            .select("host", "line", F.when(F.col("line") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
-                    .otherwise(F.get("least", F.lit(0))).alias("kind")).distinct())
+    held = rows.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
     hosts = rows.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("host_docs"))
     common = (held.groupBy("host", "line").agg(F.count("*").alias("docs")).filter(F.col("docs") > LINE_DOCS)
               .join(hosts, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("docs") > LINE_SHARE * F.col("host_docs"))

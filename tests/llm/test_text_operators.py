@@ -95,6 +95,13 @@ def test_lines_of_many_documents_go_but_copies_stay(spark):
     assert all("First line" in kept[i]["text"] for i in range(30, 60))
 
 
+def test_shared_lines_go_however_many_a_page_has(spark):
+    shared = "\n".join(f"Menu entry {x} of every page" for x in "abcdefghij")
+    rows = [(i, f"{shared}\nOnly {'x' * (i + 1)} here", "h") for i in range(40)]
+    found = by_id(quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(len(r["boilerplate"]) == 10 and r["n_left"] == 3 and not r["kept"] for r in found.values())
+
+
 def test_line_dedup_keeps_first_occurrences(docs, texts):
     found, seen = by_id(line_dedup.dedup_lines(docs)), set()
     for i, text in sorted(texts.items()):
