@@ -1,13 +1,16 @@
-"""Remove passages that occurred before, found as repeated windows of three lines.
+"""Remove passages that occurred before, found as repeated windows of three pieces.
 
-A window is three consecutive non-blank lines, trimmed and hashed; windows overlap. Over all documents, in order of
-id and position, the first occurrence of a window stays. The lines of later occurrences go; where these overlap, they
-merge into longer passages.
+A piece is a non-blank line, or part of one that has more than 25 words. Such a line is cut after words whose hash is the
+least among their neighbours, so a passage is cut alike wherever it stands, and after 25 words at the latest. Whole lines
+of over 50 words together thus always fill a window. Windows overlap; a text of fewer than three pieces is one window.
+Over all documents, in order of id and position, the first occurrence of a window stays. The pieces of later occurrences
+go; where these overlap, they merge into longer passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -15,37 +18,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from gateflow.llm.tables import let, saved
+from gateflow.llm.hashing import runs, word_hashes
+from gateflow.llm.tables import saved
 from gateflow.sources.io import run_dir, table_path
 
-LINES = 3
+PIECES = 3
+#: Most words of a piece, and how many words on either side a cut is compared with.
+MOST_WORDS, NEAR = 25, 3
+_space = np.zeros(256, bool)
+_space[[9, 10, 11, 12, 13, 32]] = True
 
 
 def _filled(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
 
 
+def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and line number of each piece of a text."""
+    codes = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _space[codes], [True]]).view(np.int8)))
+    begin, end = edges[::2], edges[1::2]
+    line = np.searchsorted(np.flatnonzero(codes == 10), begin)
+    n = len(begin)
+    first = np.ones(n, bool)
+    first[1:] = line[1:] != line[:-1]
+    at = np.flatnonzero(first)
+    sizes = np.diff(np.append(at, n))
+    if n and sizes.max() > MOST_WORDS:
+        place, size = np.arange(n) - np.repeat(at, sizes), np.repeat(sizes, sizes)
+        hashes = word_hashes(text)
+        least = (size > MOST_WORDS) & (place >= NEAR) & (place < size - NEAR)
+        for k in range(1, NEAR + 1):
+            least[k:] &= hashes[k:] < hashes[:-k]
+            least[:-k] &= hashes[:-k] <= hashes[k:]
+        first[1:] |= least[:-1]
+        at = np.flatnonzero(first)
+        first |= (np.arange(n) - np.repeat(at, np.diff(np.append(at, n)))) % MOST_WORDS == 0
+        at = np.flatnonzero(first)
+    return begin[at], end[np.append(at[1:], n) - 1] if n else end, line[at]
+
+
+def _windows(text: bytes | None) -> np.ndarray | None:
+    begin, end, _ = pieces(text or b"")
+    if not len(begin):
+        return None
+    digests = b"".join(blake2b(text[a:b], digest_size=8).digest() for a, b in zip(begin.tolist(), end.tolist()))
+    return runs(np.frombuffer(digests, np.uint64), min(PIECES, len(begin))).view(np.int64)
+
+
 def window_hashes(text: Column) -> Column:
-    """A hash for each window of a text, in order; a text of fewer than three non-blank lines has none."""
-    hashes = F.transform(F.filter(F.split(text, "\n", -1), _filled), lambda x: F.xxhash64(F.trim(x)))
-    return let(hashes, lambda h: F.when(F.size(h) >= LINES, F.transform(
-        F.sequence(F.lit(1), F.size(h) - (LINES - 1)), lambda i: F.xxhash64(F.slice(h, i, LINES)))))
+    """A hash for each window of a text given as bytes, in order; a blank text has none."""
+
+    @pandas_udf("array<long>")
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([_windows(x) for x in texts], dtype=object)
+
+    return hashed(text)
 
 
-def _cut(text: str | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
+def _cut(text: bytes | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
     if starts is None or text is None:
         return None, 0, 0
-    lines = text.split("\n")
-    at = np.array([i for i, x in enumerate(lines) if x.strip(" \t\n\v\f\r")])
-    change = np.zeros(len(lines) + 1, int)
-    np.add.at(change, at[starts], 1)
-    np.add.at(change, at[starts + LINES - 1] + 1, -1)
-    gone = np.cumsum(change)[:-1] > 0
-    return "\n".join(x for x, g in zip(lines, gone) if not g), int(gone.sum()), len(lines)
+    begin, _, line = pieces(text)
+    lines = text.split(b"\n")
+    last = np.minimum(starts + PIECES, len(begin)) - 1
+    change, touched = np.zeros(len(begin) + 1, int), np.zeros(len(lines) + 1, int)
+    for marks, a, b in ((change, starts, last), (touched, line[starts], line[last])):
+        np.add.at(marks, a, 1)
+        np.add.at(marks, b + 1, -1)
+    gone, touched = np.cumsum(change)[:-1] > 0, np.cumsum(touched)[:-1] > 0
+    offsets = np.cumsum([0] + [len(x) + 1 for x in lines])
+    firsts = np.searchsorted(line, np.arange(len(lines) + 1))
+    kept = []
+    for i, own in enumerate(lines):
+        if touched[i]:
+            stay = [k for k in range(firsts[i], firsts[i + 1]) if not gone[k]]
+            if not stay:
+                continue
+            ends = [begin[k + 1] if k + 1 < firsts[i + 1] else offsets[i + 1] - 1 for k in stay]
+            own = b"".join(text[begin[k]:e] for k, e in zip(stay, ends)).rstrip()
+        kept.append(own)
+    return b"\n".join(kept).decode(), int(touched.sum()), len(lines)
 
 
 def without_windows(text: Column, starts: Column) -> Column:
-    """A text without the non-blank lines that the given windows cover, or blank lines between these."""
+    """A text, given as bytes, without the pieces that the given windows cover, or blank lines between these."""
 
     @pandas_udf("text string, n_removed int, n_lines int")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -61,12 +119,14 @@ def _keys(id_col: str, text_col: str) -> tuple[Column, Column]:
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with repeated passages cut from their texts, and ``n_removed``, the number of lines cut.
+    """The rows of ``docs`` with repeated passages cut from their texts, and ``n_removed``, the number of lines cut
+    in whole or in part.
 
     A text without repeats is unchanged, so is a null one. A text that only repeats becomes empty. Rows equal in id and
     text count as one document. Other columns pass through; one named n_removed is replaced.
     """
-    windows = docs.select(*_keys(id_col, text_col), F.posexplode(window_hashes(F.col(text_col))).alias("at", "window"))
+    windows = docs.select(*_keys(id_col, text_col), window_hashes(F.col(text_col).cast("binary")).alias("windows"))
+    windows = windows.select("id", "text_hash", F.posexplode("windows").alias("at", "window"))
     windows = saved(windows.distinct(), run_dir(docs.sparkSession, "line-dedup"), "windows")
     place = F.struct("id", "text_hash", "at")
     firsts = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1"))
@@ -74,7 +134,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
              .groupBy("id", "text_hash").agg(F.collect_list("at").alias("starts")))
     rows = docs.select(F.struct("*").alias("row"), *_keys(id_col, text_col)).join(later, ["id", "text_hash"], "left")
     found = F.col("starts").isNotNull()
-    cut = rows.select("row", "starts", without_windows(F.when(found, F.col(f"row.`{text_col}`")), F.col("starts")).alias("cut"))
+    cut = rows.select("row", "starts", without_windows(F.when(found, F.col(f"row.`{text_col}`").cast("binary")), F.col("starts")).alias("cut"))
     values = {text_col: F.when(found, F.col("cut.text")).otherwise(F.col(f"row.`{text_col}`"))}
     kept = [c for c in docs.columns if c != "n_removed"]
     return cut.select(*(values.get(c, F.col(f"row.`{c}`")).alias(c) for c in kept), F.col("cut.n_removed").alias("n_removed"))

@@ -108,13 +108,30 @@ def test_line_dedup_keeps_first_occurrences(docs, texts):
         lines = (text or "").split("\n")
         filled = [(k, x.strip()) for k, x in enumerate(lines) if WORD.search(x)]
         gone = set()
-        for a in range(len(filled) - 2):
-            window = tuple(x for _, x in filled[a:a + 3])
+        size = min(3, len(filled))
+        for a in range(len(filled) - size + 1 if filled else 0):
+            window = tuple(x for _, x in filled[a:a + size])
             if window in seen:
-                gone.update(range(filled[a][0], filled[a + 2][0] + 1))
+                gone.update(range(filled[a][0], filled[a + size - 1][0] + 1))
             seen.add(window)
         assert (found[i]["text"] or "") == "\n".join(x for k, x in enumerate(lines) if k not in gone)
     assert found[7]["text"] == "" and found[7]["row"] == "x"
+    assert found[4]["text"] == "" and found[4]["n_removed"] == 1
+
+
+def test_line_dedup_finds_passages_of_one_or_two_lines(spark):
+    draw = np.random.default_rng(4)
+
+    def prose(n):
+        return " ".join(f"é{x}" for x in draw.integers(0, 10**6, n))
+
+    one, two, inside = prose(51), prose(26) + "\n\n" + prose(25), prose(150)
+    rows = [(0, f"{one}\nfirst\n{two}\n{inside}"), (1, f"before\n{one}\nafter"), (2, f"before it\n{two}\nafter it"),
+            (3, f"{prose(40)} {inside} {prose(40)}"), (4, "a short text\nof two lines"), (5, "a short text\nof two lines")]
+    found = by_id(line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in (0, 1, 2, 4, 5)] == [rows[0][1], "before\nafter", "before it\nafter it", rows[4][1], ""]
+    left = found[3]["text"].split()
+    assert left[:40] + left[-40:] == rows[3][1].split()[:40] + rows[3][1].split()[-40:] and len(left) < 80 + 50
 
 
 def all_pairs(texts, words, alike):
