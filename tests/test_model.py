@@ -68,6 +68,11 @@ def test_patience_rule():
     assert patience_rounds([1.0], 100) == 1
 
 
+def test_default_steps_are_small_and_end_by_patience():
+    cfg = FlowConfig()
+    assert (cfg.learning_rate, cfg.patience, cfg.max_rounds) == (0.03, 100, 10_000)
+
+
 def test_boosting_stops_before_the_round_limit(spark):
     run = small_run(spark, small_panel(spark), max_rounds=1000, patience=3, learning_rate=0.9)
     rep = run.train("daily", "inNums")
