@@ -1,9 +1,9 @@
 """Find licence notices in texts with a positional index of rare words.
 
-The index holds the words of known notices with their positions there, rarest in the corpus first. In a text, the
-rarest indexed word of a notice that occurs at all is looked up. Each occurrence says where the notice would start,
-and the other words of the notice are compared at the same relative positions. A notice counts if enough words agree
-and its key phrase stands in its place.
+The index holds one word of each known notice with its position there: the word of its key phrase that is rarest in the
+corpus. Each occurrence in a text says where the notice would start, and the other words of the notice are compared at
+the same relative positions. A notice counts if enough words agree and its key phrase stands in its place; as the phrase
+must agree in full, its rarest word leads to every such place.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ NOTICES = {
                 "mozilla public license v 2 0"),
     "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 }
-#: Rarest words of a notice that may locate it, and the share of its words that must agree.
-ANCHORS, AGREE = 4, 0.7
+#: The share of a notice's words that must agree.
+AGREE = 0.7
 
 
 def licence_words(text: Column) -> Column:
@@ -68,20 +68,18 @@ def _places(words: Column, hits: Column, phrase: list[str]) -> Column:
     return F.filter(hits, lambda h: _agreement(words, h, phrase) == len(phrase))
 
 
+def anchor(name: str, held: dict[str, int]) -> str:
+    """The word of a notice's key phrase that the fewest documents hold."""
+    return min(NOTICES[name][1].split(), key=lambda w: held[w])
+
+
 def notice_score(words: Column, hits: Column, name: str, held: dict[str, int]) -> Column:
-    """The best share of agreeing words over all places where the notice's rarest word in the text puts it, or 0."""
+    """The best share of agreeing words over all places where the notice's key phrase stands, or 0."""
     notice, phrase = NOTICES[name][0].split(), NOTICES[name][1].split()
     at = next(i for i in range(len(notice)) if notice[i:i + len(phrase)] == phrase)
-    rarest = sorted(set(notice), key=lambda w: (held[w], notice.index(w)))[:ANCHORS]
-    # Where the notice would start, from the occurrences of one anchor word; the next rarest word if there are none.
-    def starts_by(word: str) -> Column:
-        own = F.filter(hits, lambda h: F.get(words, h) == word)
-        return F.flatten(F.transform(own, lambda h: F.array(*(h - i for i, x in enumerate(notice) if x == word))))
-
-    starts = [starts_by(w) for w in rarest]
-    found = F.lit(None)
-    for first in reversed(starts):
-        found = F.when(F.size(first) > 0, first).otherwise(found)
+    rarest = anchor(name, held)
+    own = F.filter(hits, lambda h: F.get(words, h) == rarest)
+    found = F.transform(own, lambda h: h - (at + phrase.index(rarest)))
 
     def share(start: Column) -> Column:
         whole = _agreement(words, start + at, phrase) == len(phrase)
@@ -100,7 +98,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     held = rarity(docs, text_col)
     firsts = {p.split()[0] for p in PHRASES}
-    anchors = {w for n, _ in NOTICES.values() for w in sorted(set(n.split()), key=lambda w: (held[w], n.split().index(w)))[:ANCHORS]}
+    anchors = {anchor(n, held) for n in NOTICES}
 
     def scan(words: Column) -> Column:
         places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(sorted(firsts | anchors)), i)))

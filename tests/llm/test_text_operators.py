@@ -197,6 +197,16 @@ def test_licence_phrases_and_notices(docs, texts):
     assert (found[0]["n_words"], found[0]["labels"], found[0]["first_word"], found[0]["score"]) == (0, "", None, 0.0)
 
 
+def test_notice_is_found_though_its_rarest_word_stands_elsewhere(spark):
+    notice = licenses.NOTICES["agpl-3.0"][0]
+    rows = [(0, notice.replace("published", "printed") + " and was published later"), (1, notice.replace("published", "")),
+            (2, "gnu affero general public license")]
+    found = by_id(licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")))
+    n = len(notice.split())
+    assert (found[0]["labels"], found[0]["score"]) == ("agpl-3.0", pytest.approx((n - 1) / n))
+    assert found[2]["labels"] == ""
+
+
 def test_neighbours_reach_recall(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(20, 16))[draw.integers(0, 20, 2000)] + draw.normal(0, 0.4, (2000, 16))
