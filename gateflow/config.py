@@ -34,9 +34,12 @@ class FlowConfig:
     late_after_seconds: int = 2 * 3600
     # Boosted trees (squared loss on the square-root label).
     learning_rate: float = 0.03
-    max_depth: int = 6
+    max_leaves: int = 63
+    max_depth: int = 8
     min_rows_per_leaf: int = 20
     max_bins: int = 255
+    # Rounds that share one draw of training rows.
+    bagging_rounds: int = 5
     max_rounds: int = 10000
     patience: int = 100
     extra_rounds: int = 30

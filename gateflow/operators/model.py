@@ -1,32 +1,22 @@
-"""Boosted-tree models on feature rows: training matrix, round tuning, refit and scoring.
+"""What the forecast models learn from: features per view and label, and their scores as a table.
 
-Each model predicts the square root of its label with MLlib's gradient-boosted trees
-(squared loss); predictions are squared back with their sign. ``stationID`` is indexed as
-a categorical feature; NULL features are replaced by a sentinel far below any real value,
-so "missing" stays distinct from every observed value (skews and embeddings can be
-negative, so -1 would not do).
-
-Tuning measures the validation error in counts after every round and keeps the best round once
-``patience`` rounds have passed without gain.
+A model predicts the square root of its label with boosted trees and squares the result back with its sign.
+``stationID`` is a category, and missing features stay missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
+from gateflow.operators.boosting import Model
 from gateflow.operators.features import BASE_COLUMNS, direction_columns, embedding_columns
 
-SENTINEL = -1e9
+CATEGORIES = ["stationID"]
 
 
 def model_features(view: str, label: str, cfg: FlowConfig) -> list[str]:
@@ -48,102 +38,19 @@ def fraction(view: str, label: str, cfg: FlowConfig) -> float:
             ("daily", "inNums"): cfg.daily_fraction_in, ("daily", "outNums"): cfg.daily_fraction_out}[(view, label)]
 
 
-def prepare(rows: DataFrame, features: list[str], label: str | None) -> DataFrame:
-    """Numeric features with the missing sentinel, plus the square-root label ``y``."""
-    cols = [F.col("stationID").cast("string").alias("station_key")]
-    for c in features:
-        if c == "stationID":
-            continue
-        cols.append(F.coalesce(F.col(c).cast("double"), F.lit(SENTINEL)).alias(c))
-    if label is not None:
-        cols.append(F.sqrt(F.greatest(F.col(label).cast("double"), F.lit(0.0))).alias("y"))
-    keep = [c for c in ("stationID", "startTime", "date", "view", "lane") if c in rows.columns]
-    return rows.select(*keep, *cols)
-
-
-def _assembler_inputs(features: list[str]) -> list[str]:
-    return ["station_idx" if c == "stationID" else c for c in features]
-
-
-def regressor(cfg: FlowConfig, frac: float, rounds: int) -> GBTRegressor:
-    return GBTRegressor(featuresCol="features", labelCol="y", predictionCol="p", lossType="squared",
-                        maxIter=rounds, stepSize=cfg.learning_rate, maxDepth=cfg.max_depth,
-                        minInstancesPerNode=cfg.min_rows_per_leaf, maxBins=cfg.max_bins,
-                        subsamplingRate=frac, featureSubsetStrategy=str(frac), seed=cfg.seed)
-
-
-def pipeline(features: list[str], cfg: FlowConfig, frac: float, rounds: int) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="station_key", outputCol="station_idx", handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=_assembler_inputs(features), outputCol="features", handleInvalid="keep"),
-        regressor(cfg, frac, rounds),
-    ])
-
-
-def patience_rounds(curve: list[float], patience: int) -> int:
-    """Rounds kept by early stopping: the best round seen before ``patience`` rounds without gain."""
-    best, best_i = float("inf"), 0
-    for i, v in enumerate(curve):
-        if v < best:
-            best, best_i = v, i
-        elif i - best_i >= patience:
-            break
-    return best_i + 1
-
+def training_matrix(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Keys, the features in order as one array with NULL where missing, and the root of the label (``y``)."""
+    return rows.select("stationID", "startTime", "split", F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+                       F.sqrt(F.greatest(F.col(label).cast("double"), F.lit(0.0))).alias("y"))
 
-def to_count(p: Column) -> Column:
-    """Square a square-root-scale prediction back, keeping its sign."""
-    return F.signum(p) * p * p
 
+def score(rows: DataFrame, models: dict[str, Model]) -> DataFrame:
+    """Each model's predicted counts of ``rows``, as columns named like ``models``, by stationID and startTime."""
+    features = sorted({c for m in models.values() for c in m.bins.features if c in rows.columns} - {"stationID"})
 
-@dataclass
-class Tuned:
-    best_rounds: int
-    #: Validation error in counts after every round, up to the one at which patience ended.
-    curve: list[float]
-
-
-def error_curve(model: PipelineModel, rows: DataFrame) -> list[float]:
-    """Mean absolute error in counts on ``rows`` after every boosting round of a fitted model."""
-    gbt = model.stages[-1]
-    weights = np.array(gbt.treeWeights)
-    scored = PipelineModel(stages=model.stages[:-1]).transform(rows).select("features", "y")
-    for i, tree in enumerate(gbt.trees):
-        scored = tree.setPredictionCol(f"tree_{i}").transform(scored)
-
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            p = np.cumsum(np.stack(batch["trees"]) * weights, axis=1)
-            counts = batch["y"].to_numpy()[:, None] ** 2
-            yield pd.DataFrame({"n": [len(batch)], "errors": [np.abs(np.sign(p) * p * p - counts).sum(axis=0)]})
-
-    trees = F.array(*[f"tree_{i}" for i in range(len(weights))]).alias("trees")
-    sums = scored.select("y", trees).mapInPandas(summed, "n long, errors array<double>")
-    means = (sums.select("n", F.posexplode("errors").alias("round", "error")).groupBy("round")
-             .agg((F.sum("error") / F.sum("n")).alias("mae")))
-    return [r["mae"] for r in means.orderBy("round").collect()]
-
-
-def tune(train: DataFrame, valid: DataFrame, features: list[str], cfg: FlowConfig, frac: float) -> Tuned:
-    """Boost on training rows until ``patience`` rounds bring no gain on validation rows, or to the round limit.
-
-    MLlib cannot continue a fit, so one that ends too early is repeated with twice the rounds; its first trees
-    come out the same, as they share their seeds.
-    """
-    rounds = min(cfg.max_rounds, cfg.patience + max(1, cfg.patience // 4))
-    while True:
-        curve = error_curve(pipeline(features, cfg, frac, rounds).fit(train), valid)
-        best = patience_rounds(curve, cfg.patience)
-        if best + cfg.patience <= rounds or rounds == cfg.max_rounds:
-            return Tuned(best, curve[:best + cfg.patience])
-        rounds = min(cfg.max_rounds, 2 * rounds)
-
-
-def refit(rows: DataFrame, features: list[str], cfg: FlowConfig, frac: float, rounds: int) -> PipelineModel:
-    return pipeline(features, cfg, frac, rounds).fit(rows)
-
+            yield batch[["stationID", "startTime"]].assign(**{name: m.counts(batch) for name, m in models.items()})
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predictions in counts (``pred``), keyed by stationID and startTime."""
-    return model.transform(rows).select("stationID", "startTime", to_count(F.col("p")).alias("pred"))
+    schema = ", ".join(["stationID int, startTime timestamp_ntz", *(f"`{name}` double" for name in models)])
+    return rows.select("stationID", "startTime", *features).mapInPandas(scored, schema)

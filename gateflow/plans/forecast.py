@@ -10,21 +10,24 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import cached_property, reduce
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
-from gateflow.functions.calendar import iso_weekday
+from gateflow.operators import boosting
 from gateflow.operators import lanes as lane_ops
 from gateflow.operators import model as mdl
 from gateflow.operators.baseline import blend, clean_forecast
+from gateflow.operators.boosting import Model
 from gateflow.operators.features import feature_table, source_day_table
 from gateflow.sources.io import ensure_checkpoint_dir, path_exists, read_text, write_text
 
 LABELS = ("inNums", "outNums")
 VIEWS = ("weekly", "daily")
+EPOCH = dt.date(1970, 1, 1)
 
 
 class ForecastRun:
@@ -40,6 +43,12 @@ class ForecastRun:
     def lanes(self) -> DataFrame:
         return lane_ops.local_lanes(lane_ops.lane_days(self.panel.select("date").distinct(), self.day, self.cfg))
 
+    @cached_property
+    def target_dates(self) -> list[tuple[str, dt.date]]:
+        """(view, date) of every labelled target date: at most two per calendar day."""
+        targets = lane_ops.targets(self.lanes()).filter(F.col("date") < F.lit(self.day))
+        return [(r["view"], r["date"]) for r in targets.orderBy("view", "date").collect()]
+
     def source_table(self) -> DataFrame:
         """Source-day window features of every panel row, written once per run for both views."""
         p = f"{self.path}/features/source_day"
@@ -47,9 +56,12 @@ class ForecastRun:
             source_day_table(self.panel, self.cfg).write.mode("overwrite").parquet(p)
         return self.spark.read.parquet(p)
 
+    def feature_path(self, view: str) -> str:
+        return f"{self.path}/features/{view}"
+
     def features(self, view: str) -> DataFrame:
         """The view's feature table, materialised as Parquet under the run folder."""
-        p = f"{self.path}/features/{view}"
+        p = self.feature_path(view)
         if not path_exists(self.spark, p + "/_SUCCESS"):
             vec = self.vectors if view == "weekly" else None
             ft = feature_table(self.panel, self.lanes(), self.edges, self.cfg, view, vectors=vec,
@@ -57,56 +69,27 @@ class ForecastRun:
             ft.write.mode("overwrite").partitionBy("date").parquet(p)
         return self.spark.read.parquet(p)
 
-    def split_rows(self, view: str, label: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(train, valid, test) rows of one model, with the weekend-forecast weekday drops."""
-        ft = self.features(view)
-        split = lane_ops.split_label("date", self.day)
-        rows = ft.withColumn("split", split)
+    def split_dates(self, view: str, label: str) -> tuple[list[dt.date], list[dt.date]]:
+        """Target dates that one model trains on and is validated on, with the weekend-forecast weekday drops."""
+        days = [d for v, d in self.target_dates if v == view]
+        eve = self.day - dt.timedelta(days=1)
+        # No calendar day before the forecast day in this lane: hold out the latest labelled date.
+        valid = eve if eve in days else max(days)
         drop = lane_ops.dropped_weekdays(view, label, self.day, self.cfg)
-        labelled = rows.filter((F.col("date") < F.lit(self.day)) & F.col(label).isNotNull())
-        train = labelled.filter(F.col("split") == "train")
-        if drop:
-            train = train.filter(~iso_weekday("date").isin(drop))
-        valid = labelled.filter(F.col("split") == "valid")
-        if valid.isEmpty():
-            # No calendar day before the forecast day in this lane: hold out the latest labelled date.
-            last = labelled.agg(F.max("date")).first()[0]
-            valid = labelled.filter(F.col("date") == F.lit(last))
-            train = train.filter(F.col("date") != F.lit(last))
-        test = rows.filter(F.col("split") == "test")
-        return train, valid, test
+        return [d for d in days if d < valid and d.isoweekday() not in drop], [valid]
 
     # -- models ---------------------------------------------------------------------------
-    def model_path(self, view: str, label: str) -> str:
-        return f"{self.path}/models/{view}_{label}"
+    def model_path(self, view: str, label: str, kind: str = "models") -> str:
+        """Folder of the final model, or with kind ``tuned`` of the one fitted on training rows alone."""
+        return f"{self.path}/{kind}/{view}_{label}"
 
-    def train(self, view: str, label: str) -> dict:
-        """Tune, refit on training plus validation rows, save; returns the report row."""
+    def report(self, view: str, label: str) -> dict | None:
+        """The report of a finished model."""
         done = read_text(self.spark, self.model_path(view, label) + "/_REPORT")
-        if done:
-            return json.loads(done)
-        feats = mdl.model_features(view, label, self.cfg)
-        frac = mdl.fraction(view, label, self.cfg)
-        train, valid, _ = self.split_rows(view, label)
-        train_p = mdl.prepare(train, feats, label).cache()
-        valid_p = mdl.prepare(valid, feats, label).cache()
-        tuned = mdl.tune(train_p, valid_p, feats, self.cfg, frac)
-        rounds = tuned.best_rounds + self.cfg.extra_rounds
-        known = train_p.unionByName(valid_p)
-        final = mdl.refit(known, feats, self.cfg, frac, rounds)
-        final.write().overwrite().save(self.model_path(view, label))
-        report = {"view": view, "label": label, "features": len(feats),
-                  "train_rows": train_p.count(), "valid_rows": valid_p.count(),
-                  "best_rounds": tuned.best_rounds, "refit_rounds": rounds,
-                  "valid_mae": tuned.curve[tuned.best_rounds - 1], "tune": tuned.curve,
-                  "refit": mdl.error_curve(final, known)}
-        train_p.unpersist()
-        valid_p.unpersist()
-        write_text(self.spark, self.model_path(view, label) + "/_REPORT", json.dumps(report))
-        return report
-
-    def load_model(self, view: str, label: str) -> PipelineModel:
-        return PipelineModel.load(self.model_path(view, label))
+        return json.loads(done) if done else None
+
+    def load_model(self, view: str, label: str, kind: str = "models") -> Model:
+        return Model.load(self.spark, self.model_path(view, label, kind))
 
     def test_rows(self, view: str) -> DataFrame:
         ft = self.features(view)
@@ -116,13 +99,7 @@ class ForecastRun:
         """Cleaned whole-number forecasts of one view for every template row."""
         if retrain:
             self.train_all((view,))
-        test = self.test_rows(view)
-        preds = None
-        for label in LABELS:
-            model = self.load_model(view, label)
-            p = mdl.score(model, mdl.prepare(test, mdl.model_features(view, label, self.cfg), None))
-            p = p.withColumnRenamed("pred", label)
-            preds = p if preds is None else preds.join(p, ["stationID", "startTime"], "full")
+        preds = mdl.score(self.test_rows(view), {label: self.load_model(view, label) for label in LABELS})
         out = self.template.join(preds, ["stationID", "startTime"], "left")
         return out.select("stationID", "startTime", "endTime",
                           clean_forecast(F.col("inNums")).alias("inNums"),
@@ -145,20 +122,52 @@ class ForecastRun:
 
     def finished(self) -> bool:
         """Whether all four models are saved."""
-        return all(read_text(self.spark, self.model_path(v, lab) + "/_REPORT") for v in VIEWS for lab in LABELS)
+        return all(self.report(v, lab) for v in VIEWS for lab in LABELS)
 
     def train_all(self, views=VIEWS) -> list[dict]:
-        """Train every (view, label) model. Jobs of the four fits run from parallel threads: each
-        tree is a series of small Spark jobs, so overlapping them keeps the executors busy."""
-        from concurrent.futures import ThreadPoolExecutor
-        pairs = [(v, lab) for v in views for lab in LABELS]
-        for v in views:
-            self.features(v)
-        with ThreadPoolExecutor(max_workers=len(pairs)) as pool:
-            return list(pool.map(lambda vl: self.train(*vl), pairs))
+        """Fit every model of ``views`` that has no report yet; returns their reports."""
+        fit_models([self], views)
+        return [self.report(v, lab) for v in views for lab in LABELS]
 
-    def reports(self) -> list[dict]:
-        return self.train_all()
+
+def fit_models(runs: list[ForecastRun], views=VIEWS) -> None:
+    """Fit all missing models of ``runs`` side by side, save them and report on them.
+
+    Each model is tuned on its training rows. Beside it, the final one learns from training and validation rows for
+    ``extra_rounds`` more than the tuned one's best round.
+    """
+    todo = [(run, v, lab) for run in runs for v in views for lab in LABELS if not run.report(v, lab)]
+    if not todo:
+        return
+    spark, cfg = runs[0].spark, runs[0].cfg
+    names = sorted({c for _, v, lab in todo for c in mdl.model_features(v, lab, cfg)})
+    tables = {run.feature_path(v): run.features(v) for run, v, _ in todo}
+    first_part = {path: i * 1_000_000 for i, path in enumerate(tables)}
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        table.withColumn("part", F.lit(first_part[path]) + F.datediff("date", F.lit(EPOCH))) for path, table in tables.items()])
+    rows = rows.filter((F.col("date") < F.lit(max(run.day for run in runs))) & F.col(LABELS[0]).isNotNull())
+    # Bins come from dates that every one of the runs may know.
+    bins = boosting.find_bins(rows.filter(F.col("date") < F.lit(min(run.day for run in runs))), names, mdl.CATEGORIES,
+                              cfg.max_bins)
+    fits = []
+    for run, view, label in todo:
+        first = first_part[run.feature_path(view)]
+        train, valid = (np.array([first + (d - EPOCH).days for d in days], np.int32) for days in run.split_dates(view, label))
+        features = np.array([names.index(c) for c in mdl.model_features(view, label, cfg)])
+        known = np.concatenate([train, valid])
+        tuned = boosting.Fit(LABELS.index(label), features, mdl.fraction(view, label, cfg), train, valid)
+        fits += [tuned, boosting.Fit(tuned.label, features, tuned.fraction, known, known, leader=tuned)]
+    top = rows.agg(F.max(F.greatest(*LABELS))).first()[0]
+    blocks = boosting.binned_blocks(rows, bins, list(LABELS), ["stationID", "startTime"], len(fits))
+    boosting.boost(blocks, fits, bins, top, cfg)
+    for (run, view, label), tuned, final in zip(todo, fits[::2], fits[1::2]):
+        Model(bins, tuned.trees[:tuned.best + 1]).save(spark, run.model_path(view, label, "tuned"))
+        Model(bins, final.trees).save(spark, run.model_path(view, label))
+        report = {"view": view, "label": label, "features": len(tuned.features),
+                  "train_rows": final.error_rows - tuned.error_rows, "valid_rows": tuned.error_rows,
+                  "best_rounds": tuned.best, "refit_rounds": final.rounds, "valid_mae": tuned.errors[tuned.best],
+                  "tune": tuned.errors[1:], "refit": final.errors[1:]}
+        write_text(spark, run.model_path(view, label) + "/_REPORT", json.dumps(report))
 
 
 class Replay(ForecastRun):
@@ -174,6 +183,9 @@ class Replay(ForecastRun):
                          f"{base.path}/replay/{min(days)}")
         self.base, self.days = base, days
 
+    def feature_path(self, view: str) -> str:
+        return self.base.feature_path(view)
+
     def features(self, view: str) -> DataFrame:
         return self.base.features(view)
 

@@ -68,7 +68,7 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, cfg: FlowConfig
 
 def model_validation_report(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Feature count, rows, chosen rounds and validation error of the four models."""
-    rows = forecast_run(spark, data_dir, cfg).reports()
+    rows = forecast_run(spark, data_dir, cfg).train_all()
     schema = T.StructType([
         T.StructField("view", T.StringType()), T.StructField("label", T.StringType()),
         T.StructField("features", T.IntegerType()), T.StructField("train_rows", T.LongType()),
@@ -81,7 +81,7 @@ def model_validation_report(spark: SparkSession, data_dir: str, cfg: FlowConfig
 
 def tune_boosting_rounds(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Validation error in counts after every boosting round, per view and label, with the kept round marked."""
-    rows = forecast_run(spark, data_dir, cfg).reports()
+    rows = forecast_run(spark, data_dir, cfg).train_all()
     schema = T.StructType([
         T.StructField("view", T.StringType()), T.StructField("label", T.StringType()),
         T.StructField("round", T.IntegerType()), T.StructField("valid_error", T.DoubleType()),
@@ -94,7 +94,7 @@ def tune_boosting_rounds(spark: SparkSession, data_dir: str, cfg: FlowConfig = D
 def boosting_error_curves(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
     """Error in counts after every round: 'tune' on the validation day, 'refit' on the final model's own rows."""
     data = [(r["view"], r["label"], phase, i + 1, rows, float(mae))
-            for r in forecast_run(spark, data_dir, cfg).reports()
+            for r in forecast_run(spark, data_dir, cfg).train_all()
             for phase, rows in (("tune", r["valid_rows"]), ("refit", r["train_rows"] + r["valid_rows"]))
             for i, mae in enumerate(r[phase])]
     return spark.createDataFrame(data, "view string, label string, phase string, round int, rows long, mae double")
@@ -102,25 +102,16 @@ def boosting_error_curves(spark: SparkSession, data_dir: str, cfg: FlowConfig =
 
 def assemble_training_matrix(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT,
                              view: str = "weekly") -> DataFrame:
-    """The view's training rows as model input: indexed station, feature subset, sentinel for missing."""
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    """The view's training and validation rows as the models see them: features in order, NULL where missing."""
     run = forecast_run(spark, data_dir, cfg)
-    out = None
+    parts = []
     for label in LABELS:
-        train, valid, _ = run.split_rows(view, label)
-        feats = mdl.model_features(view, label, cfg)
-        rows = mdl.prepare(train.withColumn("split", F.lit("train")).unionByName(
-            valid.withColumn("split", F.lit("valid"))), feats, label)
-        idx = StringIndexer(inputCol="station_key", outputCol="station_idx", handleInvalid="keep",
-                            stringOrderType="alphabetAsc").fit(rows)
-        asm = VectorAssembler(inputCols=["station_idx" if c == "stationID" else c for c in feats],
-                              outputCol="features", handleInvalid="keep")
-        m = asm.transform(idx.transform(rows)).select(
-            F.lit(view).alias("view"), F.lit(label).alias("label"), "stationID", "startTime",
-            vector_to_array("features").alias("features"), "y")
-        out = m if out is None else out.unionByName(m)
-    return out
+        train, valid = run.split_dates(view, label)
+        rows = run.features(view).filter(F.col("date").isin(train + valid) & F.col(label).isNotNull())
+        rows = rows.withColumn("split", F.when(F.col("date").isin(valid), "valid").otherwise("train"))
+        parts.append(mdl.training_matrix(rows, mdl.model_features(view, label, cfg), label)
+                     .select(F.lit(view).alias("view"), F.lit(label).alias("label"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def forecast_day_feature_rows(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:

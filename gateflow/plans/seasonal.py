@@ -25,9 +25,8 @@ def seasonal_model_check(spark: SparkSession, panel: DataFrame, edges: DataFrame
     history = panel.filter(F.col("date") < F.lit(last))
     run = ForecastRun(spark, history, edges, None, template, last, cfg, path)
     pred = run.predict("daily").select("stationID", "startTime", F.col(label).cast("double").alias("predicted"))
-    train_dates = run.split_rows("daily", label)[0].select("date").distinct()
     # One scalar: the global mean count over the training dates.
-    mean = history.join(F.broadcast(train_dates), "date").agg(F.avg(label).alias("m")).first()["m"]
+    mean = history.filter(F.col("date").isin(run.split_dates("daily", label)[0])).agg(F.avg(label).alias("m")).first()["m"]
     return (actual.select("stationID", "startTime", F.col(label).cast("double").alias("actual"))
                   .join(pred, ["stationID", "startTime"], "left")
                   .select("stationID", "startTime", "actual", F.coalesce("predicted", F.lit(0.0)).alias("predicted"),

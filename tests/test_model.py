@@ -1,17 +1,14 @@
 """Model checks on a small panel built here: one finite, non-negative forecast per template row,
-0 for excluded stations, identical forecasts after save and load, and the patience rule."""
+0 for excluded stations, identical forecasts after save and load, and rounds that end by patience."""
 
 import datetime as dt
 import math
 import tempfile
 
-import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gateflow.config import FlowConfig
-from gateflow.operators import model as mdl
-from gateflow.operators.model import patience_rounds
 from gateflow.operators.panel import PANEL_COLUMNS
 from gateflow.plans.forecast import ForecastRun, Replay
 
@@ -58,16 +55,10 @@ def test_forecast_rows_save_and_reload(spark):
     assert (first[["inNums", "outNums"]] >= 0).all().all()
     assert all(math.isfinite(v) for v in first["inNums"].tolist() + first["outNums"].tolist())
     assert (first.loc[first.stationID == 4, ["inNums", "outNums"]] == 0).all().all()
-    rep = run.train("daily", "inNums")
+    rep = run.report("daily", "inNums")
     assert rep["features"] == 14 and 1 <= rep["best_rounds"] <= 4 and rep["refit_rounds"] == rep["best_rounds"] + 1
 
 
-def test_patience_rule():
-    assert patience_rounds([5, 4, 3, 3.5, 3.6, 3.7, 2.0], 3) == 3
-    assert patience_rounds([5, 4, 3, 3.5, 2.0], 3) == 5
-    assert patience_rounds([1.0], 100) == 1
-
-
 def test_default_steps_are_small_and_end_by_patience():
     cfg = FlowConfig()
     assert (cfg.learning_rate, cfg.patience, cfg.max_rounds) == (0.03, 100, 10_000)
@@ -75,27 +66,12 @@ def test_default_steps_are_small_and_end_by_patience():
 
 def test_boosting_stops_before_the_round_limit(spark):
     run = small_run(spark, small_panel(spark), max_rounds=1000, patience=3, learning_rate=0.9)
-    rep = run.train("daily", "inNums")
+    rep = run.train_all(["daily"])[0]
     assert len(rep["tune"]) == rep["best_rounds"] + 3 < 1000
     assert rep["valid_mae"] == min(rep["tune"]) == rep["tune"][rep["best_rounds"] - 1]
     assert len(rep["refit"]) == rep["refit_rounds"] == rep["best_rounds"] + 1
 
 
-def test_error_curve_ends_at_the_error_of_the_whole_model(spark):
-    run = small_run(spark, small_panel(spark))
-    features = mdl.model_features("daily", "inNums", run.cfg)
-    train, valid, _ = run.split_rows("daily", "inNums")
-    train, valid = (mdl.prepare(rows, features, "inNums").cache() for rows in (train, valid))
-    curves = []
-    for rounds in (3, 6):
-        model = mdl.refit(train, features, run.cfg, 0.9, rounds)
-        scored = model.transform(valid).select("p", "y").collect()
-        curves.append(mdl.error_curve(model, valid))
-        whole = sum(abs(math.copysign(r.p ** 2, r.p) - r.y ** 2) for r in scored) / len(scored)
-        assert len(curves[-1]) == rounds and curves[-1][-1] == pytest.approx(whole)
-    assert curves[1][:3] == pytest.approx(curves[0])
-
-
 def test_replayed_dates_do_not_see_later_counts(spark):
     days = [dt.date(2031, 3, 13), dt.date(2031, 3, 14)]
     panel = small_panel(spark)
