@@ -29,8 +29,9 @@ COVERED_PERCENT = 50
 TOP = 2000
 #: Size of the table of marked pairs, 8 MB whatever the corpus.
 MARK_BITS = 26
+SLICE = 1 << 16
 #: Bytes of text that are taken apart at a time; a longer document is taken by itself.
-CHUNK = 1 << 23
+CHUNK = 1 << 22
 #: Groups in which each language's phrases are ranked before the best of all groups are.
 RANK_GROUPS = 64
 
@@ -113,13 +114,20 @@ def _window_counts(batches: Iterator[pd.DataFrame], marks: Broadcast) -> Iterato
                             "w2": text(at + 1, two[at]), "w3": text(at + 2, three[at]), "n": counts})
 
 
+def _slice(rows: pd.DataFrame) -> pd.DataFrame:
+    marks = np.zeros(SLICE, np.uint8)
+    marks[rows["byte"].to_numpy() % SLICE] = rows["bits"].to_numpy()
+    return pd.DataFrame({"slice": [int(rows["byte"].iloc[0]) // SLICE], "marks": [marks.tobytes()]})
+
+
 def _marked(pairs: DataFrame) -> np.ndarray:
-    """One bit for each hash of ``pairs``, in a table of fixed size that reaches the Spark driver."""
+    """One bit for each hash of ``pairs``, in a table of fixed size that reaches the Spark driver in slices."""
     bit = F.col("pair").bitwiseAND((1 << MARK_BITS) - 1)
-    found = (pairs.groupBy(F.shiftright(bit, 3).cast("int").alias("byte"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1, cast(pair & 7 as int))")).cast("short").alias("bits")).toPandas())
+    by_byte = (pairs.groupBy(F.shiftright(bit, 3).cast("int").alias("byte"))
+               .agg(F.bit_or(F.expr("shiftleft(1, cast(pair & 7 as int))")).cast("short").alias("bits")))
     marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    marks[found["byte"].to_numpy()] = found["bits"].to_numpy()
+    for row in by_byte.groupBy(F.floor(F.col("byte") / SLICE)).applyInPandas(_slice, "slice int, marks binary").toLocalIterator():
+        marks[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["marks"], np.uint8)
     return marks
 
 
