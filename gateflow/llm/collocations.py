@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ TOP = 2000
 MARK_BITS = 26
 SLICE = 1 << 16
 #: Bytes of text that are taken apart at a time; a longer document is taken by itself.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 #: Groups in which each language's phrases are ranked before the best of all groups are.
 RANK_GROUPS = 64
 
@@ -62,11 +63,12 @@ def _words(texts: list[bytes], langs: list[int]) -> Words:
     return Words(text, starts, ends, word_hashes(text), goes_on, lang)
 
 
-def _chunks(batches: Iterator[pd.DataFrame], known: dict[str, int]) -> Iterator[Words]:
+def _chunks(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Iterator[Words]:
     """Words of the texts in chunks; ``known`` numbers the languages met."""
     texts, langs, size = [], [], 0
     for batch in batches:
-        for text, lang in zip(batch["text"], batch["lang"]):
+        for text, lang in zip(*batch.columns):
+            text, lang = text.as_py(), lang.as_py()
             if size and size + len(text) > CHUNK:
                 yield _words(texts, langs)
                 texts, langs, size = [], [], 0
@@ -83,15 +85,15 @@ def _pairs(words: Words, names: list[str]) -> np.ndarray:
     return mix(mix(words.hashes + salt) + np.append(words.hashes[1:], np.uint64(0)))
 
 
-def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[str, int] = {}
     for words in _chunks(batches, known):
         if len(words.starts):
             pairs, counts = np.unique(_pairs(words, list(known))[words.goes_on], return_counts=True)
-            yield pd.DataFrame({"pair": pairs.view(np.int64), "n": counts})
+            yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "n": counts})
 
 
-def _window_counts(batches: Iterator[pd.DataFrame], marks: Broadcast) -> Iterator[pd.DataFrame]:
+def _window_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
     known: dict[str, int] = {}
     for words in _chunks(batches, known):
         if not len(words.starts):
@@ -109,8 +111,8 @@ def _window_counts(batches: Iterator[pd.DataFrame], marks: Broadcast) -> Iterato
             return [words.text[a:b].decode() if here else ""
                     for a, b, here in zip(words.starts[i].tolist(), words.ends[i].tolist(), there.tolist())]
 
-        names = np.array(list(known), object)
-        yield pd.DataFrame({"lang": names[words.lang[at].astype(int)], "w1": text(at, np.ones(len(at), bool)),
+        lang = pa.array(list(known), pa.string()).take(pa.array(words.lang[at].astype(np.int64)))
+        yield pa.RecordBatch.from_pydict({"lang": lang, "w1": text(at, np.ones(len(at), bool)),
                             "w2": text(at + 1, two[at]), "w3": text(at + 2, three[at]), "n": counts})
 
 
@@ -140,10 +142,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    frequent = (rows.mapInPandas(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    frequent = (rows.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
                 .filter(F.col("n") >= MIN_COUNT))
     marks = spark.sparkContext.broadcast(_marked(frequent))
-    windows = rows.mapInPandas(partial(_window_counts, marks=marks), "lang string, w1 string, w2 string, w3 string, n long")
+    windows = rows.mapInArrow(partial(_window_counts, marks=marks), "lang string, w1 string, w2 string, w3 string, n long")
     summed = spark.sql("""
         SELECT lang, w1, w2, w3, sum(n) AS f, 3 - grouping(w1) - grouping(w2) - grouping(w3) AS words
         FROM {windows} GROUP BY lang, ROLLUP (w1, w2, w3)""", windows=windows)
