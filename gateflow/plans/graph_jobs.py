@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gateflow.config import DEFAULT, FlowConfig
 from gateflow.operators import graph
+from gateflow.operators.quality import trip_counts
+from gateflow.operators.routing import closure_impact, segment_loads
 from gateflow.plans.common import Inputs
 from gateflow.sources.io import ensure_checkpoint_dir, run_dir
 from gateflow.sources.road_map import matrix_to_edges
@@ -60,3 +62,17 @@ def train_station_embeddings(spark: SparkSession, data_dir: str, cfg: FlowConfig
     out = run_dir(spark, "station-vectors")
     vec.write.mode("overwrite").parquet(out)
     return read_vectors(spark, out)
+
+
+def segment_load(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Passengers on every track segment per hour, with trips routed over the fewest hops."""
+    inputs = Inputs(spark, data_dir, cfg)
+    return segment_loads(trip_counts(inputs.valid, cfg), matrix_to_edges(inputs.road_map))
+
+
+def station_closure_impact(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """Trips lost, cut off and made longer if a station were closed, for each station of the road map."""
+    inputs = Inputs(spark, data_dir, cfg)
+    edges = matrix_to_edges(inputs.road_map)
+    stations = graph.nodes(edges, inputs.road_map).toDF("station")
+    return closure_impact(trip_counts(inputs.valid, cfg), edges, stations)
