@@ -71,7 +71,9 @@ def feature_table(panel: DataFrame, lanes: DataFrame, edges: DataFrame, cfg: Flo
     spine = target_spine(lanes, cfg, views=(view,))
     lanes_v = lanes.filter(F.col("view") == view)
     src = source_table if source_table is not None else source_day_table(panel, cfg)
-    labels = panel.select("stationID", "startTime", "inNums", "outNums")
+    # The last target is the forecast day, whose counts nobody may know yet.
+    day = lanes_v.agg(F.max("date")).first()[0]
+    labels = panel.filter(F.col("date") < F.lit(day)).select("stationID", "startTime", "inNums", "outNums")
     lp = lane_panel(panel, lanes_v)
     st = sum_type_for(panel, cfg)
     hist = (slot_history(lp, cfg, st)

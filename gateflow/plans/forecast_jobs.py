@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from gateflow.config import DEFAULT, FlowConfig
 from gateflow.operators import model as mdl
 from gateflow.operators.baseline import slot_mean_forecast
-from gateflow.plans.forecast import LABELS, ForecastRun, Replay
+from gateflow.operators.importance import permutation_errors
+from gateflow.plans.forecast import LABELS, VIEWS, ForecastRun, Replay
 from gateflow.plans.lane_jobs import LaneInputs
 from gateflow.sources.io import fingerprint, work_dir
 
@@ -149,3 +150,20 @@ def ensemble_backtest(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFA
             .agg(F.count("*").alias("rows"), F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae"),
                  F.avg(F.abs(F.col("actual") - F.col("baseline"))).alias("baseline_mae"),
                  F.sum("actual").cast("long").alias("actual_total"), F.sum("forecast").alias("forecast_total")))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, cfg: FlowConfig = DEFAULT) -> DataFrame:
+    """How much each model relies on each of its features: its validation error with that feature's values shuffled.
+
+    The models are those fitted on training rows alone, so the validation day is new to them.
+    """
+    run = forecast_run(spark, data_dir, cfg)
+    run.train_all()
+    parts = []
+    for view in VIEWS:
+        for label in LABELS:
+            valid = run.features(view).filter(F.col("date").isin(run.split_dates(view, label)[1]) & F.col(label).isNotNull())
+            errors = permutation_errors(valid, run.load_model(view, label, "tuned"), mdl.model_features(view, label, cfg), label,
+                                        ["stationID", "startTime"], cfg.seed)
+            parts.append(errors.select(F.lit(view).alias("view"), F.lit(label).alias("label"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -58,6 +58,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all; fails if ``path`` exists already."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, hp = _fs(spark, draft)
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(hp, target):
+        raise FileExistsError(path)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, hp = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hp)] if fs.exists(hp) else []
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hp = _fs(spark, path)
     if not fs.exists(hp):
@@ -79,6 +95,8 @@ def _listed(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
     fs, hp = _fs(spark, path)
     listing = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(hp))
     found = []
+    if "FileStatus{" in listing and "FileStatus{path=" not in listing:
+        raise RuntimeError(f"can't read the file listing of {path}: {listing[:200]}")
     for name, folder, rest in re.findall(r"FileStatus\{path=(.*?); isDirectory=(true|false);(.*?)\}", listing):
         if folder == "true":
             found += _listed(spark, name)

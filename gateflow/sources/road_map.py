@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_road_map(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_road_map(spark: SparkSession, path: str) -> DataFrame:
     """Read the matrix: ``src`` plus one ``station_<k>`` column per station."""
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", True).csv(path)
     return spark.read.parquet(path)
 
 

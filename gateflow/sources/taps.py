@@ -23,12 +23,9 @@ TAP_SCHEMA = T.StructType([
 TAP_COLUMNS = [f.name for f in TAP_SCHEMA.fields]
 
 
-def read_taps(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read taps with the declared schema (Parquet table or CSV files with a header)."""
-    reader = spark.read.schema(TAP_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
-    return reader.parquet(path)
+def read_taps(spark: SparkSession, path: str) -> DataFrame:
+    """Read the Parquet table of taps with the declared schema."""
+    return spark.read.schema(TAP_SCHEMA).parquet(path)
 
 
 def status_ok(cfg: FlowConfig) -> Column:

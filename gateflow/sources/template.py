@@ -18,11 +18,8 @@ TEMPLATE_SCHEMA = T.StructType([
 ])
 
 
-def read_template(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(TEMPLATE_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    return reader.parquet(path)
+def read_template(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TEMPLATE_SCHEMA).parquet(path)
 
 
 def forecast_day(template: DataFrame) -> dt.date:

@@ -4,10 +4,12 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import Row
 
 from gateflow.config import FlowConfig
 from gateflow.operators.panel import PANEL_COLUMNS, build_panel
+from gateflow.plans import refresh
 from gateflow.plans.refresh import read_refreshed_panel, refresh_panel
 from gateflow.sources.taps import TAP_SCHEMA, valid_taps
 
@@ -38,5 +40,22 @@ def test_refresh_equals_batch_panel_in_any_order(spark):
     for order in ([[files[0]], [files[1]], [files[2]]], [[files[2], files[1]], [files[0]], [files[0]]]):
         base = tempfile.mkdtemp(prefix="refresh-test-")
         for batch in order:
-            refresh_panel(spark, taps, f"{base}/panel", f"{base}/ledger", batch, CFG)
+            refresh_panel(spark, taps, f"{base}/panel", batch, CFG)
         pd.testing.assert_frame_equal(panel_of(spark, f"{base}/panel"), want, check_dtype=False)
+
+
+def test_readers_see_the_old_panel_until_a_merge_is_complete(spark, monkeypatch, tmp_path):
+    taps = spark.createDataFrame(rows(), TAP_SCHEMA)
+    folder = str(tmp_path / "panel")
+    refresh_panel(spark, taps, folder, ["record_2031-01-05.csv"], CFG)
+    old, before = panel_of(spark, folder), read_refreshed_panel(spark, folder)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(refresh, "publish_text", stop)
+        refresh_panel(spark, taps, folder, ["record_2031-01-06.csv"], CFG)
+    pd.testing.assert_frame_equal(panel_of(spark, folder), old)
+    refresh_panel(spark, taps, folder, ["record_2031-01-06.csv"], CFG)
+    assert len(panel_of(spark, folder)) == 2 * len(old) and before.count() == len(old)
