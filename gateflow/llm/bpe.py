@@ -12,33 +12,28 @@ import base64
 import hashlib
 import os
 import re
-import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
+from typing import Any
 
+import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from gateflow.sources.io import table_path
 
-#: White space, and the numerals that are not decimal digits; the standard library has no classes for these.
+#: White space; the standard library's own class has more.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) in ("Nl", "No"))
-
-
-def _split(numerals: str) -> re.Pattern:
-    r"""How the vocabulary's texts are split before merging:
-    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
-    """
-    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_{numerals}]+| ?[\d{numerals}]+| ?(?:[^\w{SPACES}]|_)+"
-                      rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-
-
-#: The first is much faster. Most texts have no character from RARE, which includes all of NUMERALS.
-SPLIT, SPLIT_ANY = _split(""), _split(NUMERALS)
-RARE = re.compile(r"[\xb2\xb3\xb9\xbc-\xbe\u09f4-\U0010ffff]")
+#: How the vocabulary's texts are split before merging:
+#: 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+#: The first form is much faster, but doesn't know all letters and numerals; these are among the characters of RARE.
+SPLIT = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w{SPACES}]|_)+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+SPLIT_ANY = regex.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+RARE = re.compile(r"[\xb2\xb3\xb9\xbc-\xbe\u02c2-\U0010ffff]")
 #: Pre-tokens remembered by a Python worker, and their greatest length in characters.
 REMEMBERED, REMEMBERED_LENGTH = 500_000, 32
 AT_ONCE = 1 << 16
@@ -71,22 +66,18 @@ class RankQueue:
         return rank, self.buckets.pop(rank)
 
 
-#: A pre-token's ids, these in decimal joined by a space, and the bytes that they decode to.
-Encoded = tuple[tuple[int, ...], str, bytes]
-
-
 class Vocabulary:
-    """Encodes and decodes by a table of merge ranks. Short pre-tokens are remembered."""
+    """Encodes and decodes by a table of merge ranks. Short pre-tokens are remembered, as what ``form`` makes of their ids."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], form: Callable[[Vocabulary, list[int]], Any] = lambda _, ids: ids) -> None:
+        self.ranks, self.form = ranks, form
         self.tokens = {i: t for t, i in ranks.items()}
         self.barrier = max(self.tokens) + 1
         #: The rank of a pair of tokens, by first * (barrier + 1) + second.
         self.pairs = {ranks[t[:k]] * (self.barrier + 1) + ranks[t[k:]]: i for t, i in ranks.items()
                       for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.bytes = [ranks[bytes([b])] for b in range(256)]
-        self.known: dict[str, Encoded] = {}
+        self.known: dict[str, Any] = {}
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """The tokens of each piece: the pair of lowest rank merges first, leftmost first, until none has a rank."""
@@ -132,7 +123,7 @@ class Vocabulary:
                 merged[-1].append(i)
         return merged[:-1]
 
-    def encode(self, text: str) -> Iterator[list[Encoded]]:
+    def encode(self, text: str) -> Iterator[list[Any]]:
         """The text's pre-tokens in order, part by part, so that a very long text needs little memory."""
         split = SPLIT_ANY if RARE.search(text) else SPLIT
         pieces: Iterable[str] = split.findall(text) if len(text) < AT_ONCE * 16 else (m[0] for m in split.finditer(text))
@@ -141,7 +132,7 @@ class Vocabulary:
                 self.known.clear()
             new = [p for p in set(some) if p not in self.known]
             for piece, ids in zip(new, self.merge([p.encode() for p in new])):
-                self.known[piece] = (tuple(ids), " ".join(map(str, ids)), self.decode(ids))
+                self.known[piece] = self.form(self, ids)
             yield list(map(self.known.__getitem__, some))
             for p in new:
                 if len(p) > REMEMBERED_LENGTH:
@@ -157,13 +148,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
 
 
+def packed(vocabulary: Vocabulary, ids: list[int]) -> bytes:
+    """Ids as they lie in an array of ints."""
+    return array("i", ids).tobytes()
+
+
+def written_and_decoded(vocabulary: Vocabulary, ids: list[int]) -> tuple[str, bytes]:
+    """The ids in decimal, joined by a space, and the bytes that they decode to."""
+    return " ".join(map(str, ids)), vocabulary.decode(ids)
+
+
 _latest: list[Vocabulary] = []
 
 
-def _vocabulary(ranks: dict[bytes, int]) -> Vocabulary:
+def _vocabulary(ranks: dict[bytes, int], form: Callable[[Vocabulary, list[int]], Any]) -> Vocabulary:
     """The vocabulary of a broadcast rank table; a Python worker keeps the latest from task to task."""
-    if not _latest or _latest[0].ranks is not ranks:
-        _latest[:] = [Vocabulary(ranks)]
+    if not _latest or _latest[0].ranks is not ranks or _latest[0].form is not form:
+        _latest[:] = [Vocabulary(ranks, form)]
     return _latest[0]
 
 
@@ -173,9 +174,10 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
 
     @pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = _vocabulary(shared.value, packed)
         for texts in batches:
-            yield pd.Series([[i for part in vocabulary.encode(t or "") for ids, _, _ in part for i in ids] for t in texts], dtype=object)
+            yield pd.Series([np.frombuffer(b"".join([x for part in vocabulary.encode(t or "") for x in part]), np.int32)
+                             for t in texts], dtype=object)
 
     return docs.withColumn(column, ids(text_col))
 
@@ -190,14 +192,14 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
 
     @pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = _vocabulary(shared.value, written_and_decoded)
 
         def of(text: str | None) -> tuple[int, str, str]:
             n, ids_sha, decoded_sha = 0, hashlib.sha256(), hashlib.sha256()
             for part in vocabulary.encode(text or ""):
-                written = " ".join([x for _, x, _ in part])
+                written = " ".join([x for x, _ in part])
                 ids_sha.update((" " + written if n else written).encode())
-                decoded_sha.update(b"".join([x for _, _, x in part]))
+                decoded_sha.update(b"".join([x for _, x in part]))
                 n += written.count(" ") + 1
             return n, ids_sha.hexdigest(), decoded_sha.hexdigest()
 

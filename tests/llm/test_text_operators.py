@@ -48,10 +48,14 @@ def by_id(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
-def test_bpe_equals_tiktoken_and_decodes(docs, texts, ranks):
+@pytest.fixture(scope="module")
+def known(ranks):
     import tiktoken
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    known = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_bpe_equals_tiktoken_and_decodes(docs, texts, ranks, known):
     found, ids = by_id(bpe.token_digests(docs, ranks)), by_id(bpe.with_tokens(docs, ranks))
     for i, text in texts.items():
         expected = known.encode_ordinary(text or "")
@@ -61,11 +65,27 @@ def test_bpe_equals_tiktoken_and_decodes(docs, texts, ranks):
         assert found[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-def test_bpe_of_one_long_pre_token(ranks):
+def encoded(vocabulary, text):
+    return [i for part in vocabulary.encode(text) for own in part for i in own]
+
+
+def test_bpe_of_one_long_pre_token(ranks, known):
     vocabulary = bpe.Vocabulary(ranks)
     text = "abcab" * 20_000
-    ids = [i for part in vocabulary.encode(text) for own, _, _ in part for i in own]
-    assert vocabulary.decode(ids).decode() == text and len(ids) < len(text) / 2
+    ids = encoded(vocabulary, text)
+    assert vocabulary.decode(ids).decode() == text and ids == known.encode_ordinary(text)
+
+
+def test_bpe_knows_every_character_like_tiktoken(ranks, known):
+    """Each character between letters, digits and spaces, where its class decides how the text is split."""
+    vocabulary = bpe.Vocabulary(ranks)
+    every = [c for c in map(chr, range(0x110000)) if not 0xD800 <= ord(c) < 0xE000]
+    for start in range(0, len(every), 20_000):
+        text = "".join(f"a{c}b 1{c}2 {c}  {c}\n" for c in every[start:start + 20_000])
+        if encoded(vocabulary, text) != known.encode_ordinary(text):
+            wrong = [hex(ord(c)) for c in every[start:start + 20_000]
+                     if encoded(vocabulary, f"a{c}b 1{c}2 {c}  {c}\n") != known.encode_ordinary(f"a{c}b 1{c}2 {c}  {c}\n")]
+            assert not wrong, (len(wrong), wrong[:20])
 
 
 def test_quality_measures(docs, texts):
