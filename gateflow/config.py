@@ -35,7 +35,7 @@ class FlowConfig:
     # Boosted trees (squared loss on the square-root label).
     learning_rate: float = 0.03
     max_leaves: int = 63
-    max_depth: int = 8
+    max_depth: int = 6
     min_rows_per_leaf: int = 20
     max_bins: int = 255
     # Rounds that share one draw of training rows.
