@@ -14,13 +14,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gateflow.llm.hashing import mix, word_hashes
+from gateflow.llm.marks import mark_table, marked
 from gateflow.llm.tables import saved
 from gateflow.sources.io import run_dir, table_path
 
@@ -28,9 +28,6 @@ MIN_COUNT = 10
 #: A phrase is part of a longer one if that has at least this share (in percent) of its occurrences.
 COVERED_PERCENT = 50
 TOP = 2000
-#: Size of the table of marked pairs, 8 MB whatever the corpus.
-MARK_BITS = 26
-SLICE = 1 << 16
 #: Bytes of text that are taken apart at a time; a longer document is taken by itself.
 CHUNK = 1 << 20
 #: Groups in which each language's phrases are ranked before the best of all groups are.
@@ -99,8 +96,7 @@ def _window_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Itera
         if not len(words.starts):
             continue
         pairs = _pairs(words, list(known))
-        bit = pairs & np.uint64((1 << MARK_BITS) - 1)
-        two = words.goes_on & (marks.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        two = words.goes_on & marked(marks.value, pairs)
         three = two & np.append(two[1:], False)
         after = np.append(pairs[1:], np.uint64(0))
         window = mix(mix(words.hashes + mix(words.lang + np.uint64(1))) + np.where(two, pairs, 0) + np.where(three, mix(after), 0))
@@ -116,23 +112,6 @@ def _window_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Itera
                             "w2": text(at + 1, two[at]), "w3": text(at + 2, three[at]), "n": counts})
 
 
-def _slice(rows: pd.DataFrame) -> pd.DataFrame:
-    marks = np.zeros(SLICE, np.uint8)
-    marks[rows["byte"].to_numpy() % SLICE] = rows["bits"].to_numpy()
-    return pd.DataFrame({"slice": [int(rows["byte"].iloc[0]) // SLICE], "marks": [marks.tobytes()]})
-
-
-def _marked(pairs: DataFrame) -> np.ndarray:
-    """One bit for each hash of ``pairs``, in a table of fixed size that reaches the Spark driver in slices."""
-    bit = F.col("pair").bitwiseAND((1 << MARK_BITS) - 1)
-    by_byte = (pairs.groupBy(F.shiftright(bit, 3).cast("int").alias("byte"))
-               .agg(F.bit_or(F.expr("shiftleft(1, cast(pair & 7 as int))")).cast("short").alias("bits")))
-    marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
-    for row in by_byte.groupBy(F.floor(F.col("byte") / SLICE)).applyInPandas(_slice, "slice int, marks binary").toLocalIterator():
-        marks[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] = np.frombuffer(row["marks"], np.uint8)
-    return marks
-
-
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, phrase, words, f): occurrences of all words, pairs and triples with at least MIN_COUNT of them.
 
@@ -144,7 +123,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
                        F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     frequent = (rows.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
                 .filter(F.col("n") >= MIN_COUNT))
-    marks = spark.sparkContext.broadcast(_marked(frequent))
+    marks = spark.sparkContext.broadcast(mark_table(frequent, "pair"))
     windows = rows.mapInArrow(partial(_window_counts, marks=marks), "lang string, w1 string, w2 string, w3 string, n long")
     summed = spark.sql("""
         SELECT lang, w1, w2, w3, sum(n) AS f, 3 - grouping(w1) - grouping(w2) - grouping(w3) AS words

@@ -20,6 +20,7 @@ _space[[9, 10, 11, 12, 13, 32]] = True
 _lower = np.arange(256)
 _lower[65:91] += 32
 #: A fixed random number for every byte; upper case letters share that of lower case ones.
+_exact_value = np.random.default_rng(20240301).integers(0, 2**64, 256, np.uint64)
 _byte_value = np.random.default_rng(20240229).integers(0, 2**64, 256, np.uint64)[_lower]
 _powers = np.ones(1, np.uint64)
 
@@ -67,6 +68,17 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def span_hashes(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the exact bytes of each span; spans are in order, don't overlap and aren't empty."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
+    lengths = end - begin
+    starts = np.cumsum(lengths) - lengths
+    offsets = np.arange(starts[-1] + lengths[-1]) - np.repeat(starts, lengths)
+    values = _exact_value[codes[offsets + np.repeat(begin, lengths)]] * _powers_up_to(int(lengths.max()))[offsets]
+    return mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
+
+
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash for each run of ``length`` neighbouring values; none if there are fewer."""
     m = len(hashes) - length + 1

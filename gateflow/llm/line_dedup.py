@@ -10,21 +10,24 @@ go; where these overlap, they merge into longer passages.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from gateflow.llm.hashing import runs, word_hashes
+from gateflow.llm.hashing import runs, span_hashes, word_hashes
+from gateflow.llm.marks import mark_table, marked
 from gateflow.llm.tables import saved
 from gateflow.sources.io import run_dir, table_path
 
 PIECES = 3
 #: Most words of a piece, and how many words on either side a cut is compared with.
 MOST_WORDS, NEAR = 25, 3
+#: Bytes of text that are taken apart at a time; a longer text is taken whole.
+CHUNK = 1 << 20
 _space = np.zeros(256, bool)
 _space[[9, 10, 11, 12, 13, 32]] = True
 
@@ -58,12 +61,15 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin[at], end[np.append(at[1:], n) - 1] if n else end, line[at]
 
 
-def _windows(text: bytes | None) -> np.ndarray | None:
-    begin, end, _ = pieces(text or b"")
-    if not len(begin):
-        return None
-    digests = b"".join(blake2b(text[a:b], digest_size=8).digest() for a, b in zip(begin.tolist(), end.tolist()))
-    return runs(np.frombuffer(digests, np.uint64), min(PIECES, len(begin))).view(np.int64)
+def _windows(texts: list[bytes]) -> list[np.ndarray]:
+    """A hash for each window of each text, in order; the texts are taken apart together."""
+    joined = b"\n".join(texts)
+    begin, end, _ = pieces(joined)
+    hashes = span_hashes(np.frombuffer(joined, np.uint8), begin, end)
+    full = runs(hashes, PIECES)
+    first = np.searchsorted(begin, np.cumsum([0] + [len(t) + 1 for t in texts])).tolist()
+    return [(full[a:b - PIECES + 1] if b - a >= PIECES else runs(hashes[a:b], b - a) if b > a else full[:0]).view(np.int64)
+            for a, b in zip(first, first[1:])]
 
 
 def window_hashes(text: Column) -> Column:
@@ -72,11 +78,36 @@ def window_hashes(text: Column) -> Column:
     @pandas_udf("array<long>")
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([_windows(x) for x in texts], dtype=object)
+            found: list[np.ndarray] = []
+            some: list[bytes] = []
+            size = 0
+            for text in texts:
+                some.append(text or b"")
+                size += len(some[-1])
+                if size >= CHUNK:
+                    found += _windows(some)
+                    some, size = [], 0
+            yield pd.Series(found + (_windows(some) if some else []), dtype=object)
 
     return hashed(text)
 
 
+def marked_windows(windows: Column, marks: Broadcast) -> Column:
+    """Position and hash of the windows that have a mark."""
+
+    @pandas_udf("array<struct<at:int,window:long>>")
+    def kept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            lengths = [len(x) for x in rows]
+            every = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
+            stays = marked(marks.value, every.view(np.uint64))
+            ends = np.cumsum(lengths)
+            yield pd.Series([[{"at": int(i), "window": int(every[a + i])} for i in np.flatnonzero(stays[a:b])]
+                             for a, b in zip((ends - lengths).tolist(), ends.tolist())], dtype=object)
+
+    return kept(windows)
+
+
 def _cut(text: bytes | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
     if starts is None or text is None:
         return None, 0, 0
@@ -125,13 +156,19 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     A text without repeats is unchanged, so is a null one. A text that only repeats becomes empty. Rows equal in id and
     text count as one document. Other columns pass through; one named n_removed is replaced.
     """
-    windows = docs.select(*_keys(id_col, text_col), window_hashes(F.col(text_col).cast("binary")).alias("windows"))
-    windows = windows.select("id", "text_hash", F.posexplode("windows").alias("at", "window"))
-    windows = saved(windows.distinct(), run_dir(docs.sparkSession, "line-dedup"), "windows")
+    spark = docs.sparkSession
+    rows = docs.select(*_keys(id_col, text_col), window_hashes(F.col(text_col).cast("binary")).alias("windows"))
+    rows = saved(rows.filter(F.size("windows") > 0), run_dir(spark, "line-dedup"), "windows")
+    # Only hashes are counted for all windows; their places are sorted out for those that repeat. Equal rows count as one
+    # document there, since their windows have the same places.
+    repeated = rows.select(F.explode("windows").alias("window")).groupBy("window").count().filter("count > 1")
+    marks = spark.sparkContext.broadcast(mark_table(repeated, "window"))
+    windows = (rows.select("id", "text_hash", F.explode(marked_windows(F.col("windows"), marks)).alias("w"))
+               .select("id", "text_hash", "w.at", "w.window"))
     place = F.struct("id", "text_hash", "at")
     firsts = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).filter("times > 1"))
     later = (windows.join(firsts, "window").filter(place != F.col("first"))
-             .groupBy("id", "text_hash").agg(F.collect_list("at").alias("starts")))
+             .groupBy("id", "text_hash").agg(F.collect_set("at").alias("starts")))
     rows = docs.select(F.struct("*").alias("row"), *_keys(id_col, text_col)).join(later, ["id", "text_hash"], "left")
     found = F.col("starts").isNotNull()
     cut = rows.select("row", "starts", without_windows(F.when(found, F.col(f"row.`{text_col}`").cast("binary")), F.col("starts")).alias("cut"))
