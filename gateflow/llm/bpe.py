@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from gateflow.llm.tables import freed
 from gateflow.sources.io import table_path
 
 #: White space; the standard library's own class has more.
@@ -35,7 +36,7 @@ SPLIT = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w{SPACES}]
 SPLIT_ANY = regex.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 RARE = re.compile(r"[\xb2\xb3\xb9\xbc-\xbe\u02c2-\U0010ffff]")
 #: Pre-tokens remembered by a Python worker, and their greatest length in characters.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 32
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
 AT_ONCE = 1 << 16
 
 
@@ -175,7 +176,7 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
     @pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _vocabulary(shared.value, packed)
-        for texts in batches:
+        for texts in freed(batches):
             yield pd.Series([np.frombuffer(b"".join([x for part in vocabulary.encode(t or "") for x in part]), np.int32)
                              for t in texts], dtype=object)
 
@@ -203,7 +204,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
                 n += written.count(" ") + 1
             return n, ids_sha.hexdigest(), decoded_sha.hexdigest()
 
-        for texts in batches:
+        for texts in freed(batches):
             yield pd.DataFrame([of(t) for t in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(id_col), digests(text_col).alias("d")).select(id_col, "d.*")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gateflow.llm.hashing import mix, word_hashes
 from gateflow.llm.marks import mark_table, marked
-from gateflow.llm.tables import saved
+from gateflow.llm.tables import freed, saved
 from gateflow.sources.io import run_dir, table_path
 
 MIN_COUNT = 10
@@ -63,7 +63,7 @@ def _words(texts: list[bytes], langs: list[int]) -> Words:
 def _chunks(batches: Iterator[pa.RecordBatch], known: dict[str, int]) -> Iterator[Words]:
     """Words of the texts in chunks; ``known`` numbers the languages met."""
     texts, langs, size = [], [], 0
-    for batch in batches:
+    for batch in freed(batches):
         for text, lang in zip(*batch.columns):
             text, lang = text.as_py(), lang.as_py()
             if size and size + len(text) > CHUNK:

@@ -20,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gateflow.llm.hashing import runs, span_hashes, word_hashes
 from gateflow.llm.marks import mark_table, marked
-from gateflow.llm.tables import saved
+from gateflow.llm.tables import freed, saved
 from gateflow.sources.io import run_dir, table_path
 
 PIECES = 3
@@ -77,7 +77,7 @@ def window_hashes(text: Column) -> Column:
 
     @pandas_udf("array<long>")
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in freed(batches):
             found: list[np.ndarray] = []
             some: list[bytes] = []
             size = 0
@@ -97,7 +97,7 @@ def marked_windows(windows: Column, marks: Broadcast) -> Column:
 
     @pandas_udf("array<struct<at:int,window:long>>")
     def kept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
+        for rows in freed(batches):
             lengths = [len(x) for x in rows]
             every = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
             stays = marked(marks.value, every.view(np.uint64))
@@ -138,7 +138,7 @@ def without_windows(text: Column, starts: Column) -> Column:
 
     @pandas_udf("text string, n_removed int, n_lines int")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, windows in batches:
+        for texts, windows in freed(batches):
             yield pd.DataFrame([_cut(*x) for x in zip(texts, windows)], columns=["text", "n_removed", "n_lines"])
 
     return cut(text, starts)

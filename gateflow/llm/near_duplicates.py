@@ -30,7 +30,7 @@ from pyspark.sql.functions import pandas_udf
 
 from gateflow.llm.graph import connected_components
 from gateflow.llm.hashing import runs, shingle_set
-from gateflow.llm.tables import saved
+from gateflow.llm.tables import freed, saved
 from gateflow.sources.io import run_dir, table_path
 
 PROFILE = "n long, set_id binary, prefix_id long, keys array<long>, counts binary"
@@ -61,7 +61,7 @@ def _profiles(words: int, alike: Fraction, run: int):
 
     @pandas_udf(PROFILE)
     def profiles(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        for batch in freed(texts):
             yield pd.DataFrame([profile(t) for t in batch], columns=["n", "set_id", "prefix_id", "keys", "counts"])
 
     return profiles
@@ -113,7 +113,7 @@ def _by_cell(of, columns: dict[str, str]):
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cell, rows = None, []
-        for batch in batches:
+        for batch in freed(batches):
             out = []
             for hub, left, right, *member in batch.itertuples(index=False, name=None):
                 if (hub, left, right) != cell:
@@ -159,7 +159,7 @@ def _near_hub(rows: DataFrame, prepare, close) -> DataFrame:
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = None
-        for batch in batches:
+        for batch in freed(batches):
             near = []
             for hub, part, rid, *values in batch.itertuples(index=False, name=None):
                 value = prepare(*values)
