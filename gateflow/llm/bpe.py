@@ -19,10 +19,11 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from gateflow.llm.tables import freed
 from gateflow.sources.io import table_path
@@ -38,6 +39,8 @@ RARE = re.compile(r"[\xb2\xb3\xb9\xbc-\xbe\u02c2-\U0010ffff]")
 #: Pre-tokens remembered by a Python worker, and their greatest length in characters.
 REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
 AT_ONCE = 1 << 16
+#: Ids that a Python worker hands over together, about.
+IDS_AT_ONCE = 1 << 18
 
 
 class RankQueue:
@@ -154,6 +157,11 @@ def packed(vocabulary: Vocabulary, ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+def _lists(held: list[bytes], ends: list[int]) -> pa.Array:
+    """One list of ids per text, from their packed ids and where each text's end."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(held), np.int32)))
+
+
 def written_and_decoded(vocabulary: Vocabulary, ids: list[int]) -> tuple[str, bytes]:
     """The ids in decimal, joined by a space, and the bytes that they decode to."""
     return " ".join(map(str, ids)), vocabulary.decode(ids)
@@ -173,12 +181,19 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
     """``docs`` with the token ids of each whole text, an array of ints; a null text has none. ``column`` is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(shared.value, packed)
         for texts in freed(batches):
-            yield pd.Series([np.frombuffer(b"".join([x for part in vocabulary.encode(t or "") for x in part]), np.int32)
-                             for t in texts], dtype=object)
+            held, ends = [], [0]
+            for text in texts:
+                own = b"".join([b"".join(part) for part in vocabulary.encode(text.as_py() or "")])
+                held.append(own)
+                ends.append(ends[-1] + len(own) // 4)
+                if ends[-1] >= IDS_AT_ONCE:
+                    yield _lists(held, ends)
+                    held, ends = [], [0]
+            yield _lists(held, ends)
 
     return docs.withColumn(column, ids(text_col))
 

@@ -27,9 +27,15 @@ _block = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fig
 _tag = re.compile(r"</?[a-z!?][^>]*>", re.I)
 
 
+def _without(tags: re.Pattern, by: str, page: str) -> str:
+    """Put ``by`` in place of tags. None starts after the last ``>``, so unclosed ones cost no search to the end."""
+    end = page.rfind(">") + 1
+    return tags.sub(by, page[:end]) + page[end:]
+
+
 def plain_text(page: str) -> str:
     """The visible text, with a line per block; comments, scripts and styles go, and entities are resolved."""
-    page = _tag.sub("", _block.sub("\n", _hidden.sub(" ", page)))
+    page = _without(_tag, "", _without(_block, "\n", _hidden.sub(" ", page)))
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
