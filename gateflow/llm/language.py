@@ -8,82 +8,102 @@ language bit, corrected for the rate at which that language's filter is hit by c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from gateflow.llm.hashing import PIECE, mix
-from gateflow.llm.tables import sampled
-from gateflow.sources.io import table_path
+from gateflow.llm.tables import freed, sampled, saved
+from gateflow.sources.io import run_dir, table_path
 
 UNDETERMINED = "und"
-#: Training documents that are used, about, and characters of text that are sent to the driver of each.
+#: Training documents that are used, about.
 TRAINING_ROWS = 6000
-SLOTS = 1 << 20
-GRAM = 4
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS
 _letter = regex.compile(r"\p{L}")
 #: Lower case, and every other ASCII character than a letter as a space.
 _fold = np.array([c + 32 if 65 <= c < 91 else c if 97 <= c < 123 or c > 127 else 32 for c in range(256)], np.uint8)
 
 
-def grams(text: bytes) -> np.ndarray:
-    """Every run of four bytes of the folded text, with a space at either end."""
-    codes = _fold[np.frombuffer(b" " + text + b"   ", np.uint8)].astype(np.uint64)
-    return codes[:-3] | codes[1:-2] << np.uint64(8) | codes[2:-1] << np.uint64(16) | codes[3:] << np.uint64(24)
-
-
-def _slots(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    h = mix(found + np.uint64(1))
-    return (h & np.uint64(SLOTS - 1)).astype(np.int64), (h >> np.uint64(40) & np.uint64(SLOTS - 1)).astype(np.int64)
+def gram_slots(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both slots of every run of four bytes of the folded text, with a space at either end; a long text comes in parts."""
+    padded = b" " + text + b"   "
+    for start in range(0, len(text) + 1, PIECE):
+        codes = _fold[np.frombuffer(padded, np.uint8, min(PIECE + 3, len(padded) - start), start)].astype(np.uint64)
+        h = mix((codes[:-3] | codes[1:-2] << np.uint64(8) | codes[2:-1] << np.uint64(16) | codes[3:] << np.uint64(24)) + np.uint64(1))
+        yield (h & np.uint64(SLOTS - 1)).astype(np.int64), (h >> np.uint64(40) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 class LanguageFilters:
-    """Filters of up to 64 languages, made from labelled texts."""
-
-    def __init__(self, texts: list[bytes], languages: list[str], common: float = 0.1) -> None:
-        """An n-gram belongs to a language if it is at least ``common`` times as frequent there as anywhere else."""
-        self.names = sorted(set(languages))
-        if len(self.names) > 64:
-            raise ValueError("at most 64 languages fit into one mask")
-        shares = []
-        for name in self.names:
-            own = np.concatenate([grams(t) for t, x in zip(texts, languages) if x == name])
-            values, counts = np.unique(own, return_counts=True)
-            shares.append(pd.Series(counts[counts > 1] / len(own), values[counts > 1], name=name))
-        table = pd.concat(shares, axis=1).fillna(0) if shares else pd.DataFrame()
-        self.masks = np.zeros(SLOTS, np.uint64)
-        for i, name in enumerate(self.names):
-            own = table.index[(table[name] > 0) & (table[name] >= common * table.max(axis=1))].to_numpy(np.uint64)
-            for slot in _slots(own):
-                self.masks[slot] |= np.uint64(1 << i)
-        self.chance = np.array([(self.masks >> np.uint64(i) & np.uint64(1)).mean() ** 2 for i in range(len(self.names))])
+    """The filters of all languages: for each 64 of them, a mask per slot."""
+
+    def __init__(self, names: list[str], masks: np.ndarray) -> None:
+        self.names, self.masks = names, masks
+        self.chance = np.array([(masks[i >> 6] >> np.uint64(i & 63) & np.uint64(1)).mean() ** 2 for i in range(len(names))])
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The language and its part of all languages' hits; ``und`` and 0 for a text without a letter."""
         if not text or not self.names or not _letter.search(text.decode("utf-8", "replace")):
             return UNDETERMINED, 0.0
         hits, n = np.zeros(len(self.names)), 0
-        for start in range(0, len(text), PIECE):
-            first, second = _slots(grams(text[start:start + PIECE]))
-            found = self.masks[first] & self.masks[second]
-            n += len(found)
-            hits += [np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.names))]
+        for first, second in gram_slots(text):
+            found = [m[first] & m[second] for m in self.masks]
+            n += len(first)
+            hits += [np.count_nonzero(found[i >> 6] & np.uint64(1 << (i & 63))) for i in range(len(self.names))]
         hits = np.maximum(0, (hits - n * self.chance) / (1 - self.chance))
         best = int(hits.argmax())
         return self.names[best], float(hits[best] / hits.sum()) if hits.sum() else 0.0
 
 
+def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, place, n): how often each language has n-grams with the same two slots, over a few MB of text at a time."""
+    def table(lang: str, held: list[np.ndarray]) -> pd.DataFrame:
+        places, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pd.DataFrame({"lang": lang, "place": places, "n": counts})
+
+    for batch in freed(batches):
+        for lang, texts in batch.groupby("lang")["text"]:
+            held, size = [], 0
+            for first, second in chain.from_iterable(map(gram_slots, texts)):
+                held.append(first << SLOT_BITS | second)
+                size += len(first)
+                if size >= 2 * PIECE:
+                    yield table(lang, held)
+                    held, size = [], 0
+            if held:
+                yield table(lang, held)
+
+
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  rows: int = TRAINING_ROWS) -> LanguageFilters:
-    """Filters from about ``rows`` of the labelled rows, the same ones each time; more rows only cost more memory."""
+                  rows: int = TRAINING_ROWS, common: float = 0.1) -> LanguageFilters:
+    """Filters of any number of languages, from the whole texts of about ``rows`` labelled rows, the same ones each time.
+
+    An n-gram belongs to a language if it occurs there twice, and at least ``common`` times as frequently as anywhere
+    else. Filters can't tell n-grams with the same slots apart, so these are counted together. Spark counts them; only
+    the masks, at most one per slot and 64 languages, reach the driver. Rows without a text or a language are left out.
+    """
+    spark = labelled.sparkSession
     known = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    texts = sampled(known, id_col, rows).select(F.substring(text_col, 1, 20_000).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
-    found = texts.toPandas()
-    return LanguageFilters([bytes(t) for t in found.text], list(found.lang))
+    texts = sampled(known, id_col, rows).select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
+    counts = saved(texts.mapInPandas(_counted, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")),
+                   run_dir(spark, "languages"), "counts")
+    totals = sorted((r["lang"], r["total"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect())
+    masks = np.zeros((-(-len(totals) // 64), SLOTS), np.uint64)
+    if totals:
+        languages = spark.createDataFrame([(name, i, total) for i, (name, total) in enumerate(totals)], "lang string, i int, total long")
+        slot = F.explode(F.array(F.shiftright("place", SLOT_BITS), F.col("place").bitwiseAND(F.lit(SLOTS - 1))))
+        found = (counts.filter("n > 1").join(F.broadcast(languages), "lang").withColumn("share", F.col("n") / F.col("total"))
+                 .withColumn("most", F.max("share").over(Window.partitionBy("place"))).filter(F.col("share") >= common * F.col("most"))
+                 .select(slot.alias("slot"), F.expr("i div 64").alias("word"), F.expr("shiftleft(1L, i % 64)").alias("bit"))
+                 .groupBy("word", "slot").agg(F.bit_or("bit").alias("mask")).toPandas())
+        masks[found["word"].to_numpy(np.int64), found["slot"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64).view(np.uint64)
+    return LanguageFilters([name for name, _ in totals], masks)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:

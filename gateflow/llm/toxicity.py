@@ -16,34 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from gateflow.llm.hashing import word_hashes
-from gateflow.llm.language import LanguageFilters
+from gateflow.llm.language import LanguageFilters, fit_languages, identify_languages
 from gateflow.llm.tables import sampled
 from gateflow.sources.io import table_path
 
 #: Labelled documents that are used for training, about.
 TRAINING_ROWS = 8000
 BUCKETS, WIDTH, FILTERS, SPANS = 1 << 20, 6, 6, (1, 2, 3)
+#: Words that are looked at together.
+PART = 1 << 16
 #: ASCII other than letters and digits separates words.
 _plain = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
 def word_buckets(text: bytes | None) -> np.ndarray:
-    return (word_hashes((text or b"").translate(_plain)) & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return (word_hashes((text or b"").translate(_plain)) & np.uint64(BUCKETS - 1)).astype(np.int32)
 
 
 class ToxicityModel:
     """Trained in ``__init__``; ``score`` needs nothing but a text."""
 
-    def __init__(self, texts: list[bytes], toxic: list[int], languages: list[str | None], rounds: int = 6,
-                 step: float = 0.05) -> None:
-        """``toxic`` holds 0 or 1. Half of the texts show how strongly each word hints at a label, which is where its
+    def __init__(self, texts: list[np.ndarray], toxic: list[int], languages: list[str], filters: LanguageFilters,
+                 rounds: int = 6, step: float = 0.05) -> None:
+        """``texts`` are word buckets, ``toxic`` holds 0 or 1, ``languages`` what ``filters`` predict. Half of the texts show how strongly each word hints at a label, which is where its
         vector starts; the other half trains the network and sets the thresholds."""
-        known = [(t, x) for t, x in zip(texts, languages) if x is not None]
-        self.filters = LanguageFilters([t for t, _ in known], [x for _, x in known])
+        self.filters = filters
         self.shift: dict[str, float] = {}
         random = np.random.default_rng(7)
         label = np.array(toxic, float)
-        words = [np.append(word_buckets(t), [0] * max(SPANS)) for t in texts]
+        words = [np.pad(t, (0, max(SPANS))) for t in texts]
         self.vectors = random.normal(0, 0.05, (BUCKETS, WIDTH)).astype(np.float32)
         self.vectors[:, 0] = self._hints(words[::2], label[::2])
         self.weights = {s: random.normal(0, 0.3, (s, WIDTH, FILTERS)).astype(np.float32) for s in SPANS}
@@ -69,7 +70,7 @@ class ToxicityModel:
             speed["bias"] += error ** 2
             self.out -= step * error * pooled / np.sqrt(speed["out"])
             self.bias -= step * error / np.sqrt(speed["bias"])
-        self._calibrate(texts[1::2], words[1::2], label[1::2])
+        self._calibrate(np.array(languages[1::2]), words[1::2], label[1::2])
 
     @staticmethod
     def _hints(words: list[np.ndarray], label: np.ndarray) -> np.ndarray:
@@ -93,12 +94,13 @@ class ToxicityModel:
         return np.concatenate(best).astype(float), places
 
     def _logit(self, words: np.ndarray) -> float:
-        return float(self._pooled(words)[0] @ self.out + self.bias)
+        """Of a whole text; its parts overlap by a span, and each filter's largest response in any of them counts."""
+        best = [self._pooled(words[start:start + PART + max(SPANS)])[0] for start in range(0, max(1, len(words) - max(SPANS)), PART)]
+        return float(np.max(best, axis=0) @ self.out + self.bias)
 
-    def _calibrate(self, texts: list[bytes], words: list[np.ndarray], label: np.ndarray) -> None:
+    def _calibrate(self, languages: np.ndarray, words: list[np.ndarray], label: np.ndarray) -> None:
         """The threshold with the best F1 value for all texts, and for each language with 20 toxic texts or more."""
         logits = np.array([self._logit(w) for w in words])
-        languages = np.array([self.filters.predict(t)[0] for t in texts])
 
         def best(own: np.ndarray) -> float:
             order = np.argsort(-logits[own])
@@ -119,21 +121,26 @@ class ToxicityModel:
         if not len(words):
             return 0.0
         language = self.filters.predict(text)[0]
-        logit = -np.inf
-        words = np.append(words, [0] * max(SPANS))
-        for start in range(0, len(words) - max(SPANS), 1 << 16):  # pieces overlap by a span
-            logit = max(logit, self._logit(words[start:start + (1 << 16) + max(SPANS)]))
+        logit = self._logit(np.pad(words, (0, max(SPANS))))
         return float(1 / (1 + np.exp(np.clip(self.shift.get(language, self.shift.get("", 0.0)) - logit, -60, 60))))
 
 
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  lang_col: str = "lang", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """A model from about ``rows`` of the rows that have a text and a label, the same ones each time."""
+    """A model from about ``rows`` of the rows that have a text and a label, the same ones each time.
+
+    Texts stay in Spark; the driver gets their words as numbers.
+    """
+    @pandas_udf("binary")
+    def buckets(texts: pd.Series) -> pd.Series:
+        return pd.Series([word_buckets(t).tobytes() for t in texts], dtype=object)
+
     known = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    found = (sampled(known, id_col, rows).orderBy(id_col)
-             .select(F.col(text_col).cast("binary").alias("text"), F.col(label_col).alias("toxic"), F.col(lang_col).alias("lang"))
-             .toPandas())
-    return ToxicityModel([bytes(t) for t in found.text], list(found.toxic), list(found.lang))
+    filters = fit_languages(known, id_col, text_col, lang_col)
+    some = sampled(known, id_col, rows).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+    found = (identify_languages(some, filters).select("id", "toxic", "lang_pred", buckets(F.col("text").cast("binary")).alias("words"))
+             .orderBy("id", "words").toPandas())
+    return ToxicityModel([np.frombuffer(w, np.int32) for w in found.words], list(found.toxic), list(found.lang_pred), filters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", column: str = "score") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from fractions import Fraction
 
@@ -254,12 +255,54 @@ def test_language_and_toxicity_on_held_out_texts(spark, sf001):
     assert caught >= 0.9 * scored.predicted.sum() and caught >= 0.5 * (scored.toxic == 1).sum()
 
 
-def test_language_of_texts_without_letters():
-    filters = language.LanguageFilters([b"the cat and the dog and the cat", b"der hund und der hund und die"], ["en", "de"])
+def test_language_of_texts_without_letters(spark):
+    rows = [(1, "the cat and the dog and the cat", "en"), (2, "der hund und der hund und die", "de"), (3, None, "fr"), (4, "x", None)]
+    filters = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert filters.names == ["de", "en"]
     assert filters.predict(None) == filters.predict(b"12 ?!") == ("und", 0.0)
     assert filters.predict(b"and the dog")[0] == "en"
 
 
+def test_seventy_languages_and_the_end_of_long_texts(spark):
+    """Each made-up language has words of its own; one shows them only after 30,000 characters."""
+    draw = np.random.default_rng(6)
+    words = {f"l{i:02}": ["".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(12)] for i in range(70)}
+    rows = [(i, "1 " * (15_000 if i == 5 else 0) + " ".join(own * 3), name) for i, (name, own) in enumerate(words.items())]
+    filters = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [filters.predict(" ".join(own[::-1]).encode())[0] for own in words.values()] == list(words)
+
+
+def test_language_parts_of_a_long_text_add_up(monkeypatch):
+    text = "Ein längerer Text, in Teilen gelesen".encode()
+    whole = [np.concatenate(x) for x in zip(*language.gram_slots(text))]
+    monkeypatch.setattr(language, "PIECE", 7)
+    parts = [np.concatenate(x) for x in zip(*language.gram_slots(text))]
+    assert all((a == b).all() for a, b in zip(whole, parts)) and len(whole[0]) == len(text) + 1
+
+
+def test_toxicity_pools_over_the_whole_text(monkeypatch):
+    draw = np.random.default_rng(2)
+    texts = [draw.integers(0, 500, 60).astype(np.int32) for _ in range(40)]
+    model = toxicity.ToxicityModel(texts, [i % 2 for i in range(40)], ["en"] * 40, language.LanguageFilters([], np.zeros((0, 1), np.uint64)))
+    words = np.pad(np.concatenate(texts), (0, max(toxicity.SPANS)))
+    whole = model._logit(words)
+    monkeypatch.setattr(toxicity, "PART", 50)
+    assert model._logit(words) == pytest.approx(whole)
+
+
+def test_learned_operators_take_empty_tables(docs):
+    none = docs.limit(0)
+    assert language.identify_languages(none, language.fit_languages(none)).count() == 0
+    model = toxicity.fit_toxicity(none.withColumn("toxic", F.lit(1)))
+    assert toxicity.score_toxicity(none, model).count() == 0
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    assert len(warc.plain_text("<p>before</p>" + "<a " * 1_500_000)) > 4_000_000
+    assert time.process_time() - started < 20
+
+
 def test_warc_records_refer_to_their_response(spark):
     page = "<html><script>x</script><p>Caf&eacute; &amp; bar</p><p>two<br>three"
     rows = [(1, "http://a.example/", page, "HTTP/1.1 200 OK\r\nServer: made-up", "<urn:uuid:1>"), (2, None, None, None, None)]
