@@ -1,12 +1,14 @@
 """Derivatives of crawled pages as WARC records: metadata, and the page as plain text.
 
 Both records name the response that they derive from (WARC-Refers-To, target URI and date) and carry its payload
-digest; the metadata record keeps its HTTP headers. Record ids follow from the response, so a rerun writes the same.
+digest; the metadata record keeps its HTTP headers. Record ids follow from the response, so a rerun with the same
+creation time writes the same.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import html
 import re
@@ -45,8 +47,11 @@ def digest(payload: bytes) -> str:
 
 
 def derivatives(page: str | None, uri: str | None, date: str | None, record_id: str | None,
-                headers: str | None) -> list[tuple]:
-    """The metadata and conversion records of one response; the id of a response without one follows from its content."""
+                headers: str | None, created: str) -> list[tuple]:
+    """The metadata and conversion records of one response, dated ``created``.
+
+    The id of a response without one follows from its content.
+    """
     payload, uri = (page or "").encode(), uri or ""
     source = record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {date or ""} {digest(payload)}')}>"
     text = plain_text(page or "")
@@ -58,7 +63,7 @@ def derivatives(page: str | None, uri: str | None, date: str | None, record_id:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
         body = content.encode()
         fields = {"WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": source, "WARC-Target-URI": " ".join(uri.split()),
-                  "WARC-Refers-To-Target-URI": " ".join(uri.split()), "WARC-Date": date, "WARC-Refers-To-Date": date,
+                  "WARC-Refers-To-Target-URI": " ".join(uri.split()), "WARC-Date": created, "WARC-Refers-To-Date": date,
                   "WARC-Source-Payload-Digest": digest(payload), "WARC-Block-Digest": digest(body),
                   "Content-Type": content_type, "Content-Length": len(body)}
         head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v not in (None, "")) + "\r\n"
@@ -68,20 +73,21 @@ def derivatives(page: str | None, uri: str | None, date: str | None, record_id:
 
 def build_derivatives(responses: DataFrame, id_col: str = "page_id", payload_col: str = "html", uri_col: str = "url",
                       date_col: str | None = None, record_id_col: str | None = None,
-                      headers_col: str | None = None) -> DataFrame:
+                      headers_col: str | None = None, created: dt.datetime | None = None) -> DataFrame:
     """Two records for each response, with its id: ``headers`` then ``content`` and two line ends are the WARC record.
 
-    The date (WARC format), record id and HTTP headers of a response are used where their columns are named and not
-    null. A null payload counts as empty; a null URI is left out. Repeated rows give repeated records with equal ids.
+    The records are dated ``created``, a time in UTC, or else the time of this call. The date (WARC format), record id
+    and HTTP headers of a response are used where their columns are named and not null. A null payload counts as empty; a null URI is left out. Repeated rows give repeated records with equal ids.
     Other columns are not read.
     """
+    stamp = (created or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     optional = [F.col(c).cast("string") if c else F.lit(None).cast("string") for c in (date_col, record_id_col, headers_col)]
 
     @pandas_udf(f"array<struct<{', '.join(x.replace(' ', ':') for x in RECORD.split(', '))}>>")
     def records(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         names = [x.split()[0] for x in RECORD.split(", ")]
         for columns in batches:
-            yield pd.Series([[dict(zip(names, r)) for r in derivatives(*row)] for row in zip(*columns)], dtype=object)
+            yield pd.Series([[dict(zip(names, r)) for r in derivatives(*row, stamp)] for row in zip(*columns)], dtype=object)
 
     return responses.select(F.col(id_col), F.explode(records(payload_col, uri_col, *optional)).alias("r")).select(id_col, "r.*")
 

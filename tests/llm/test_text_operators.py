@@ -5,6 +5,7 @@ import os
 import re
 import time
 from collections import Counter
+from datetime import datetime
 from fractions import Fraction
 
 import numpy as np
@@ -307,10 +308,11 @@ def test_warc_records_refer_to_their_response(spark):
     page = "<html><script>x</script><p>Caf&eacute; &amp; bar</p><p>two<br>three"
     rows = [(1, "http://a.example/", page, "HTTP/1.1 200 OK\r\nServer: made-up", "<urn:uuid:1>"), (2, None, None, None, None)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, http string, rid string")
-    found = warc.build_derivatives(df, record_id_col="rid", headers_col="http").collect()
+    found = warc.build_derivatives(df, record_id_col="rid", headers_col="http", created=datetime(2031, 2, 1)).collect()
     first = {r["record_type"]: r for r in found if r["page_id"] == 1}
     assert len(found) == 4 and {r["refers_to"] for r in first.values()} == {"<urn:uuid:1>"}
     assert first["conversion"]["content"] == "Café & bar\ntwo\nthree"
+    assert all("\r\nWARC-Date: 2031-02-01T00:00:00Z\r\n" in r["headers"] for r in found)
     assert "http-header: Server: made-up" in first["metadata"]["content"]
     assert f"WARC-Source-Payload-Digest: {warc.digest(page.encode())}" in first["conversion"]["headers"]
 
