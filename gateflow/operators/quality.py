@@ -9,6 +9,8 @@ from gateflow.config import FlowConfig
 from gateflow.sources.taps import TAP_COLUMNS
 
 FILE_DATE_PATTERN = r"record_(\d{4}-\d{2}-\d{2})\.csv"
+# Taps that a task sorts by card and time; more taps take more tasks.
+SORTED_TAPS = 1_000_000
 
 
 def file_report(taps: DataFrame, cfg: FlowConfig) -> DataFrame:
@@ -70,11 +72,13 @@ def line_share(valid: DataFrame) -> DataFrame:
 def trip_counts(valid: DataFrame, cfg: FlowConfig) -> DataFrame:
     """Trips per origin, destination and hour of entry: a card's entry directly followed by an exit.
 
-    At equal times exits come before entries, then the lower station. Repeated taps count once. Taps are
-    dealt out by card a single time, for both the removal of repeats and the ordering.
+    At equal times exits come before entries, then the lower station. Repeated taps stand side by side in that order, so
+    only the last of them can be followed by an exit, and a trip counts once. Taps are dealt out by card in parts of a
+    bounded size, which tasks sort.
     """
-    taps = (valid.filter(F.col("userID").isNotNull()).select("userID", "time", "status", "stationID")
-                 .repartition("userID").distinct())
+    taps = valid.filter(F.col("userID").isNotNull()).select("userID", "time", "status", "stationID")
+    usual = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    taps = taps.repartition(max(usual, -(-taps.count() // SORTED_TAPS)), "userID")
     entry = F.col("status") == cfg.entry_status
     by_card = Window.partitionBy("userID").orderBy("time", entry, "stationID")
     following = F.lead(F.struct("status", "stationID")).over(by_card)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from gateflow.config import DEFAULT
+from gateflow.operators import quality
 from gateflow.operators.quality import lateness_profile, trip_counts
 from gateflow.sources.taps import TAP_SCHEMA, valid_taps
 
@@ -26,6 +27,14 @@ def test_a_trip_is_an_entry_followed_by_an_exit(spark):
     assert found == {(4, 7, at(9), 1), (1, 5, at(11), 1)}
 
 
+def test_more_taps_are_sorted_in_more_parts(spark, monkeypatch):
+    rows = [(at(8 + leg, leg), 1 + leg, 1 - leg, f"card {i}", None) for i in range(50) for leg in (0, 1)] * 2
+    monkeypatch.setattr(quality, "SORTED_TAPS", 5)
+    trips = trip_counts(taps(spark, rows), DEFAULT)
+    assert [tuple(r) for r in trips.collect()] == [(1, 2, at(8), 50)]
+    assert "hashpartitioning(userID" in (plan := trips._jdf.queryExecution().toString()) and ", 40)" in plan
+
+
 def test_lateness_quantiles_occur_and_the_bound_is_on_time(spark):
     late = [dt.timedelta(seconds=s) for s in (1, 2, 3, 10)]
     rows = [(at(8), 1, 1, "a", at(8) + x) for x in late] + [(at(8), 1, 1, "a", None)]
