@@ -31,6 +31,11 @@ def latest_manifest(spark: SparkSession, panel_dir: str) -> tuple[int, dict]:
     return number, json.loads(read_text(spark, f"{panel_dir}/manifests/{number}"))
 
 
+def merged_files(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The record files (``record_file``) that the panel at ``panel_dir`` holds; none before the first finished merge."""
+    return spark.createDataFrame([(name,) for name in latest_manifest(spark, panel_dir)[1]["files"]], "record_file string")
+
+
 def refresh_panel(spark: SparkSession, taps: DataFrame, panel_dir: str, new_files: list[str], cfg: FlowConfig) -> None:
     """Merge the record files ``new_files`` of ``taps`` into the panel table at ``panel_dir``.
 
