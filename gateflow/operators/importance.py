@@ -34,15 +34,17 @@ def permutation_errors(rows: DataFrame, model: Model, features: list[str], label
     """(feature, valid_mae, shuffled_mae): mean absolute error of ``model`` on ``rows`` as they are, and with one feature shuffled."""
     def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lent = pd.DataFrame(np.stack(batch["shuffled"]).astype(float), columns=features)
-
-            def error(rows: pd.DataFrame) -> int:
-                # Whole units add up to the same sum in any order.
-                return int(np.rint(np.abs(model.counts(rows) - batch[label].to_numpy()) * ERROR_UNIT).sum())
-
-            plain = error(batch)
-            yield pd.DataFrame({"feature": features, "n": len(batch), "plain": plain,
-                                "shuffled": [error(batch.assign(**{c: lent[c].to_numpy()})) for c in features]})
+            n, bins = len(batch), model.bins
+            lent = bins.codes(pd.DataFrame(np.stack(batch["shuffled"]).astype(float), columns=features))
+            # The rows as they are, then once more for each feature: the model's trees are walked once for all of them.
+            every = np.tile(bins.codes(batch), len(features) + 1)
+            for i, c in enumerate(features, 1):
+                f = bins.features.index(c)
+                every[f, i * n:(i + 1) * n] = lent[f]
+            wrong = np.abs(model.counts_by_bins(every).reshape(-1, n) - batch[label].to_numpy())
+            # Whole units add up to the same sum in any order.
+            plain, *shuffled = np.rint(wrong * ERROR_UNIT).sum(axis=1).astype(int).tolist()
+            yield pd.DataFrame({"feature": features, "n": n, "plain": plain, "shuffled": shuffled})
 
     found = (shuffled_values(rows.select(*dict.fromkeys([*keys, *features, label])), features, keys, seed)
              .select(*dict.fromkeys([*features, label]), "shuffled").mapInPandas(errors, "feature string, n long, plain long, shuffled long"))
