@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a bitmap queue of merge ranks.
 
-New pre-tokens of a text are laid out in one linked list of tokens, with barriers between them. Every adjacent pair
+New pre-tokens of several texts are laid out in one linked list of tokens, with barriers between them. Every adjacent pair
 that has a merge rank puts its position into the bucket of that rank. The ranks with a filled bucket are bits of a
 three-level bitmap of 64-bit words, where the lowest rank is found with three find-first-set steps, however long the
 list. A merge leaves stale entries in other buckets; they are recognised and skipped when their turn comes.
@@ -14,7 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import batched, chain
 from typing import Any
 
 import numpy as np
@@ -39,6 +39,8 @@ RARE = re.compile(r"[\xb2\xb3\xb9\xbc-\xbe\u02c2-\U0010ffff]")
 #: Pre-tokens remembered by a Python worker, and their greatest length in characters.
 REMEMBERED, REMEMBERED_LENGTH = 200_000, 32
 AT_ONCE = 1 << 16
+#: Characters of texts whose new pre-tokens are merged together, about; a longer text is taken by itself.
+TOGETHER = 1 << 18
 #: Ids that a Python worker hands over together, about.
 IDS_AT_ONCE = 1 << 18
 
@@ -80,24 +82,28 @@ class Vocabulary:
         #: The rank of a pair of tokens, by first * (barrier + 1) + second.
         self.pairs = {ranks[t[:k]] * (self.barrier + 1) + ranks[t[k:]]: i for t, i in ranks.items()
                       for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        #: The rank of two bytes, by the first times 256 plus the second; -1 if they have none.
+        self.byte_pairs = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
         self.known: dict[str, Any] = {}
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """The tokens of each piece: the pair of lowest rank merges first, leftmost first, until none has a rank."""
         pairs, step, barrier, dead = self.pairs, self.barrier + 1, self.barrier, -1
-        ids: list[int] = []
-        for piece in pieces:
-            ids.extend(map(self.bytes.__getitem__, piece))
-            ids.append(barrier)
+        codes = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64)
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        places = np.arange(len(codes)) + np.repeat(np.arange(len(pieces)), lengths)
+        laid = np.full(len(codes) + len(pieces), barrier)
+        laid[places] = self.bytes[codes]
+        ids: list[int] = laid.tolist()
         after, before, queue = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1)), RankQueue()
         buckets, add = queue.buckets, queue.add
-        for i, (a, b) in enumerate(pairwise(ids)):
-            if (rank := pairs.get(a * step + b)) is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    add(rank, i)
+        ranks = np.where(np.diff(places) == 1, self.byte_pairs[codes[:-1] * 256 + codes[1:]], -1)
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0):]
+        found, first = np.unique(ranks[order], return_index=True)
+        for rank, positions in zip(found.tolist(), np.split(places[order], first[1:])):
+            add(rank, 0)
+            buckets[rank] = positions.tolist()
         while queue.top:
             rank, positions = queue.take()
             positions.sort()
@@ -127,25 +133,61 @@ class Vocabulary:
                 merged[-1].append(i)
         return merged[:-1]
 
+    def _known(self, pieces: Iterable[str]) -> dict[str, Any]:
+        """What is remembered, with all of ``pieces`` in it; forget the long ones after use."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [p for p in set(pieces) if p not in self.known]
+        for piece, ids in zip(new, self.merge([p.encode() for p in new]) if new else []):
+            self.known[piece] = self.form(self, ids)
+        self.long = [p for p in new if len(p) > REMEMBERED_LENGTH]
+        return self.known
+
+    def _forget(self) -> None:
+        for p in self.long:
+            del self.known[p]
+
     def encode(self, text: str) -> Iterator[list[Any]]:
         """The text's pre-tokens in order, part by part, so that a very long text needs little memory."""
-        split = SPLIT_ANY if RARE.search(text) else SPLIT
-        pieces: Iterable[str] = split.findall(text) if len(text) < AT_ONCE * 16 else (m[0] for m in split.finditer(text))
-        for some in batched(pieces, AT_ONCE):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [p for p in set(some) if p not in self.known]
-            for piece, ids in zip(new, self.merge([p.encode() for p in new])):
-                self.known[piece] = self.form(self, ids)
-            yield list(map(self.known.__getitem__, some))
-            for p in new:
-                if len(p) > REMEMBERED_LENGTH:
-                    del self.known[p]
+        for some in batched((m[0] for m in _split(text).finditer(text)), AT_ONCE):
+            part = list(map(self._known(some).__getitem__, some))
+            self._forget()
+            yield part
+
+    def encode_each(self, texts: Iterable[str]) -> Iterator[Iterable[list[Any]]]:
+        """``encode`` for each of the texts. Short texts share the work on new pre-tokens."""
+        for some in _grouped(texts):
+            if len(some) == 1:
+                yield self.encode(some[0])
+                continue
+            split = [_split(text).findall(text) for text in some]
+            known = self._known(chain.from_iterable(split))
+            parts = [list(map(known.__getitem__, pieces)) for pieces in split]
+            self._forget()
+            yield from ([part] if part else [] for part in parts)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _split(text: str) -> Any:
+    """The pattern that finds the text's pre-tokens."""
+    return SPLIT_ANY if RARE.search(text) else SPLIT
+
+
+def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in groups of about TOGETHER characters."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text) > TOGETHER:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    if held:
+        yield held
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks by token from a file of lines with a base64 token and its rank."""
     with open(path, "rb") as lines:
@@ -186,8 +228,8 @@ def with_tokens(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text"
         vocabulary = _vocabulary(shared.value, packed)
         for texts in freed(batches):
             held, ends = [], [0]
-            for text in texts:
-                own = b"".join([b"".join(part) for part in vocabulary.encode(text.as_py() or "")])
+            for parts in vocabulary.encode_each(text.as_py() or "" for text in texts):
+                own = b"".join([b"".join(part) for part in parts])
                 held.append(own)
                 ends.append(ends[-1] + len(own) // 4)
                 if ends[-1] >= IDS_AT_ONCE:
@@ -210,9 +252,9 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(shared.value, written_and_decoded)
 
-        def of(text: str | None) -> tuple[int, str, str]:
+        def of(parts: Iterable[list[tuple[str, bytes]]]) -> tuple[int, str, str]:
             n, ids_sha, decoded_sha = 0, hashlib.sha256(), hashlib.sha256()
-            for part in vocabulary.encode(text or ""):
+            for part in parts:
                 written = " ".join([x for x, _ in part])
                 ids_sha.update((" " + written if n else written).encode())
                 decoded_sha.update(b"".join([x for _, x in part]))
@@ -220,7 +262,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_i
             return n, ids_sha.hexdigest(), decoded_sha.hexdigest()
 
         for texts in freed(batches):
-            yield pd.DataFrame([of(t) for t in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.DataFrame([of(parts) for parts in vocabulary.encode_each(t or "" for t in texts)], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(id_col), digests(text_col).alias("d")).select(id_col, "d.*")
 
