@@ -4,7 +4,8 @@ Every word opens a window of itself and the two words after it, padded where its
 are counted; the counts of pairs and single words are sums over windows with the same beginning, which ROLLUP adds up.
 
 Most windows are unique and can't lead to a phrase. So a first pass counts hashed pairs and marks the frequent ones in a
-table of fixed size; a window is then cut before its first pair that is not marked. A mark too many costs time only.
+table of fixed size, and a second one does so with triples of such pairs. A window is then cut to the words that are
+marked together. What is left repeats often and adds up before it is shuffled. A mark too many costs time only.
 """
 
 from __future__ import annotations
@@ -82,22 +83,43 @@ def _pairs(words: Words, names: list[str]) -> np.ndarray:
     return mix(mix(words.hashes + salt) + np.append(words.hashes[1:], np.uint64(0)))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _followed(pairs: np.ndarray) -> np.ndarray:
+    """A hash of every pair and the next one."""
+    return mix(pairs + mix(np.append(pairs[1:], np.uint64(0))))
+
+
+def _both(two: np.ndarray) -> np.ndarray:
+    """Where a marked pair is followed by another one."""
+    return two & np.append(two[1:], False)
+
+
+def _hash_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of hashed pairs; with the ``marks`` of pairs, those of triples made of two marked pairs."""
     known: dict[str, int] = {}
     for words in _chunks(batches, known):
-        if len(words.starts):
-            pairs, counts = np.unique(_pairs(words, list(known))[words.goes_on], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pairs.view(np.int64), "n": counts})
+        if not len(words.starts):
+            continue
+        pairs = _pairs(words, list(known))
+        found = (pairs[words.goes_on] if marks is None else
+                 _followed(pairs)[_both(words.goes_on & marked(marks.value, pairs))])
+        found, counts = np.unique(found, return_counts=True)
+        yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "n": counts})
+
+
+def _frequent(rows: DataFrame, marks: Broadcast | None = None) -> Broadcast:
+    """Marks of the hashes that ``_hash_counts`` finds MIN_COUNT times or more."""
+    counted = rows.mapInArrow(partial(_hash_counts, marks=marks), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return rows.sparkSession.sparkContext.broadcast(mark_table(counted.filter(F.col("n") >= MIN_COUNT), "hash"))
 
 
-def _window_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
+def _window_counts(batches: Iterator[pa.RecordBatch], marks: Broadcast, triple_marks: Broadcast) -> Iterator[pa.RecordBatch]:
     known: dict[str, int] = {}
     for words in _chunks(batches, known):
         if not len(words.starts):
             continue
         pairs = _pairs(words, list(known))
         two = words.goes_on & marked(marks.value, pairs)
-        three = two & np.append(two[1:], False)
+        three = _both(two) & marked(triple_marks.value, _followed(pairs))
         after = np.append(pairs[1:], np.uint64(0))
         window = mix(mix(words.hashes + mix(words.lang + np.uint64(1))) + np.where(two, pairs, 0) + np.where(three, mix(after), 0))
         _, at, counts = np.unique(window, return_index=True, return_counts=True)
@@ -121,10 +143,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> Da
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                        F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    frequent = (rows.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= MIN_COUNT))
-    marks = spark.sparkContext.broadcast(mark_table(frequent, "pair"))
-    windows = rows.mapInArrow(partial(_window_counts, marks=marks), "lang string, w1 string, w2 string, w3 string, n long")
+    pairs = _frequent(rows)
+    windows = rows.mapInArrow(partial(_window_counts, marks=pairs, triple_marks=_frequent(rows, pairs)),
+                              "lang string, w1 string, w2 string, w3 string, n long")
     summed = spark.sql("""
         SELECT lang, w1, w2, w3, sum(n) AS f, 3 - grouping(w1) - grouping(w2) - grouping(w3) AS words
         FROM {windows} GROUP BY lang, ROLLUP (w1, w2, w3)""", windows=windows)

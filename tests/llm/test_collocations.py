@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 
@@ -69,3 +70,18 @@ def test_ranks_do_not_depend_on_groups_and_empty_tables_give_nothing(spark):
     expected = sorted(((-(i % 7), str(i)) for i in range(5000)))[:900]
     assert sorted((r["rank"], -r["score"], r["name"]) for r in top) == [(i + 1, *x) for i, x in enumerate(expected)]
     assert phrase_counts(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_windows_hold_no_rare_triples(spark):
+    """Made-up texts: frequent pairs that rarely follow each other must not reach the shuffle as triples."""
+    draw = np.random.default_rng(8)
+    texts = [" ".join(draw.choice(["aa", "bb", "cc", "dd", "ee", "ff", "gg", "hh"], 50)) + " new york city" for _ in range(60)]
+    rows = spark.createDataFrame([(t.encode(), "en") for t in texts], "text binary, lang string").repartition(2)
+    pairs = collocations._frequent(rows)
+    windows = rows.mapInArrow(partial(collocations._window_counts, marks=pairs, triple_marks=collocations._frequent(rows, pairs)),
+                              "lang string, w1 string, w2 string, w3 string, n long")
+    found = Counter()
+    for w in windows.filter("w3 != ''").collect():
+        found[w.w1, w.w2, w.w3] += w.n
+    want = Counter(t for text in texts for t in zip(text.split(), text.split()[1:], text.split()[2:]))
+    assert found == {t: n for t, n in want.items() if n >= 10} and len(found) < len(want)
