@@ -24,7 +24,7 @@ from math import ceil, floor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -177,10 +177,21 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return members.union(members.select("hub", "part", F.col("hub").alias("rid")).distinct())
 
 
+def _by_ids(rows: DataFrame, ids: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """``rows`` with or without those in ``ids``; few ids are broadcast, more are joined by a shuffle."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids.hint("merge"), on, how)
+
+
 def _pick(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The (rid, text) rows whose id is in ``ids``; few ids are broadcast, more are joined by a shuffle."""
-    few = ids.count() <= BROADCAST_ROWS
-    return texts.join(F.broadcast(ids) if few else ids.hint("merge"), "rid", "left_semi")
+    """The (rid, text) rows whose id is in ``ids``."""
+    return _by_ids(texts, ids, "rid", "left_semi")
+
+
+def _met(keys: DataFrame) -> DataFrame:
+    """(hub, group, hot) of the groups that share a key; keys are shuffled once, for their hub and their number of groups alike."""
+    same = Window.partitionBy("key")
+    return (keys.select("group", F.min("group").over(same).alias("hub"), F.count("*").over(same).alias("m")).filter("m > 1")
+            .select("hub", "group", (F.col("m") > BLOCK).alias("hot")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -199,19 +210,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     run, last = 2, longest_run(alike)
     rows = saved(texts.select("rid", _profiles(words, alike, run)("text").alias("p")).select("rid", "p.*"),
                   folder, "profiles")
-    sets = (rows.filter("n > 0 and rid is not null").groupBy("prefix_id", "n", "set_id")
-            .agg(F.min("rid").alias("rid")))
-    groups = (rows.filter("n > 0 and rid is not null").groupBy("prefix_id", "n")
-              .agg(F.min("rid").alias("group"), F.first("keys").alias("keys")))
-    members = saved(sets.join(groups.select("prefix_id", "n", "group"), ["prefix_id", "n"])
-                     .select("group", "rid"), folder, "members")
+    worded = rows.filter("n > 0 and rid is not null")
+    sets = worded.groupBy("prefix_id", "n", "set_id").agg(F.min("rid").alias("rid"))
+    groups = sets.groupBy("prefix_id", "n").agg(F.min("rid").alias("group"))
+    members = saved(sets.join(groups, ["prefix_id", "n"]).select("group", "rid"), folder, "members")
 
     hubs = members.filter("rid > group").select(F.col("group").alias("hub"), "group").distinct()
-    keys = groups.select("group", F.explode("keys").alias("key"))
+    # Keys are most of a profile. Those of a group's first member stay where they are, and the others' are left out.
+    others = saved(worded.select("prefix_id", "n", "rid").join(groups, ["prefix_id", "n"]).filter("rid > group").drop("group"),
+                   folder, "others")
+    keys = _by_ids(worded, others, ["prefix_id", "n", "rid"], "left_anti").select(F.col("rid").alias("group"), F.explode("keys").alias("key"))
     while True:
-        shared = keys.groupBy("key").agg(F.min("group").alias("hub"), F.count("*").alias("m")).filter("m > 1")
-        met = saved(keys.join(shared, "key").select("hub", "group", (F.col("m") > BLOCK).alias("hot")).distinct(),
-                     folder, f"hubs-{run}")
+        met = saved(_met(keys), folder, f"hubs-{run}")
         crowded = met.filter("hot").select("group").distinct()
         if run == last or crowded.isEmpty():
             hubs = hubs.union(met.select("hub", "group"))

@@ -195,6 +195,13 @@ def test_crowded_groups_lose_no_link(spark, monkeypatch, words, alike):
     assert {i: r["component_id"] for i, r in found.items()} == root
 
 
+def test_join_keys_are_shuffled_once(spark):
+    keys = spark.createDataFrame([(1, 10), (2, 10), (3, 10), (3, 11), (4, 12), (5, 12)], "group long, key long")
+    met = near_duplicates._met(keys)
+    assert {tuple(r) for r in met.collect()} == {(1, 1, False), (1, 2, False), (1, 3, False), (4, 4, False), (4, 5, False)}
+    assert met._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 4 == 3 else "abc"[i % 4]) for i in range(4000)] + [(4000, None, "d")]
     found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
